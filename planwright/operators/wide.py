@@ -133,11 +133,18 @@ def theoretical_columns(spec: CubeSpec = DEFAULT_SPEC) -> list:
     ]
 
 
+# Rows of one cell and month repeat only when lookup attributes conflict; ordering
+# them by those attributes makes every rerun give the same running sums.
+TIE_BREAK = ("billing_mode", "is_project", "business_unit", "manager", "client_id", "client_name",
+             "project_name", "working_days", "version_year", "version_month", "version_alias",
+             "version_current_month", "previous_version", "next_version", "version_type")
+
+
 def ytd_window():
     """Rows of one cell and year up to the current month."""
     return (
         Window.partitionBy(*CELL, "year")
-        .orderBy("period")
+        .orderBy("period", *[F.col(c).asc_nulls_first() for c in TIE_BREAK])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 

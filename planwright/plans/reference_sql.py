@@ -1,7 +1,9 @@
 """Reference SQL for queries whose result plain SQL can state, kept as .sql files beside this module.
 
 Each file is DuckDB SQL over the raw tables registered as views under their own
-names (cube_cells, period_members, ...); tests compare the Spark jobs with it.
+names (cube_cells, period_members, ...). A file may start with a line
+`-- with: a b c` naming shared fragments (`a.sql`, ...), each a SELECT, which are
+put in front of the statement as common table expressions in that order.
 """
 
 from __future__ import annotations
@@ -9,9 +11,97 @@ from __future__ import annotations
 from importlib import resources
 
 # query name -> .sql file stating its result
-SQL_FILES: dict[str, str] = {}
+SQL_FILES: dict[str, str] = {
+    "build_cube": "conformed_cells.sql",
+    "build_dim_period": "period_dimension.sql",
+    "build_dim_version": "version_dimension.sql",
+    "build_dim_project": "project_dimension.sql",
+    "build_dim_org": "org_dimension.sql",
+    "build_dim_resource": "resource_dimension.sql",
+    "build_dim_measure": "measure_dimension.sql",
+    "wide_pivot": "monthly_measures.sql",
+    "wide_enrich": "enriched_monthly_rows.sql",
+    "wide_theoretical": "monthly_theoretical_measures.sql",
+    "wide_ytd": "monthly_year_to_date.sql",
+    "build_wide_cube": "monthly_table.sql",
+    "descendants": "org_descendants.sql",
+    "subtree_cells": "subtree_leaf_cells.sql",
+    "subtree_total": "subtree_revenue_total.sql",
+    "consolidate_leaves": "org_node_leaf_totals.sql",
+    "consolidate_weighted": "org_node_weighted_totals.sql",
+    "period_hierarchy": "calendar_month_edges.sql",
+    "version_chain": "version_codes.sql",
+    "measure_coverage": "measure_catalogue_coverage.sql",
+    "check_parse_rate": "parse_rate_by_measure.sql",
+    "check_additivity": "mixed_grain_groups.sql",
+    "check_join_fanout": "lookup_fanout.sql",
+    "orphan_members": "orphan_coordinates.sql",
+    "duplicate_cells": "repeated_cells.sql",
+    "current_version": "current_version_pick.sql",
+    "slice_cube": "revenue_slice.sql",
+    "read_stored_total": "stored_year_cells.sql",
+    "exclude_members": "cells_without_technical_members.sql",
+    "leaf_members": "dimension_leaves.sql",
+    "members_where": "active_fixed_price_projects.sql",
+    "scenario_filter": "production_cells.sql",
+    "total_by_label": "revenue_by_person_label.sql",
+    "total_by_attribute": "fixed_price_booked_days_by_name.sql",
+    "total_by_axis": "revenue_by_org.sql",
+    "order_totals": "ranked_revenue_by_org.sql",
+    "extract_base_cells": "base_member_cells.sql",
+    "approx_active_resources": "active_producers.sql",
+    "fixed_current": "fixed_current_month.sql",
+    "fixed_future": "fixed_future_months.sql",
+    "fixed_past": "fixed_past_months.sql",
+    "cumulative_alias": "month_and_stored_cumulative.sql",
+    "ytd_in_version_year": "ytd_within_version_year.sql",
+    "year_to_go": "revenue_still_to_come.sql",
+    "annual_forecast": "own_year_forecast.sql",
+    "annual_forecast_by_unit": "own_year_forecast_by_org.sql",
+    "day_rate_december": "december_rate_fallback.sql",
+    "overflow_days": "overflow_day_balance.sql",
+    "overflow_production": "overflow_production_balance.sql",
+    "days_and_absences": "worked_and_absent_days.sql",
+    "value_days": "valued_days.sql",
+    "team_day_rate": "team_rate.sql",
+    "team_utilization": "team_capacity_use.sql",
+    "annual_total": "yearly_cell_totals.sql",
+    "fixed_cumulative": "fixed_price_running_output.sql",
+    "compare_versions": "revenue_beside_previous_version.sql",
+    "forecast_revision_report": "client_forecast_revision.sql",
+    "client_margin_ranking": "top_client_margins.sql",
+    "unit_ytd_production": "org_node_ytd_revenue.sql",
+    "resource_production_current": "ranked_person_revenue.sql",
+    "refresh_version_partition": "version_partition_keys.sql",
+}
+
+
+def _folder():
+    return resources.files("planwright.plans") / "sql"
+
+
+def assemble(text: str, folder=None) -> str:
+    """Put the fragments named on a leading `-- with:` line in front of the statement."""
+    folder = folder or _folder()
+    lines = text.lstrip().splitlines()
+    if not lines or not lines[0].startswith("-- with:"):
+        return text
+    names = lines[0][len("-- with:"):].split()
+    body = "\n".join(lines[1:]).lstrip()
+    ctes = [f"{n} AS (\n{(folder / f'{n}.sql').read_text()}\n)" for n in names]
+    head = body[:14].upper()
+    if head.startswith("WITH RECURSIVE"):
+        return "WITH RECURSIVE " + ",\n".join(ctes) + ",\n" + body[len("WITH RECURSIVE"):].lstrip()
+    if head.startswith("WITH"):
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[len("WITH"):].lstrip()
+    return "WITH " + ",\n".join(ctes) + "\n" + body
+
+
+def statement(file: str, folder=None) -> str:
+    folder = folder or _folder()
+    return assemble((folder / file).read_text(), folder)
 
 
 def reference_sql() -> dict[str, str]:
-    folder = resources.files("planwright.plans") / "sql"
-    return {name: (folder / file).read_text() for name, file in SQL_FILES.items()}
+    """Query name -> complete DuckDB statement."""
+    return {name: statement(file) for name, file in SQL_FILES.items()}
