@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planwright.operators.hierarchy import leaves_of
-from planwright.session import sized_broadcast
+from planwright.session import lookup_side
 
 
 def base_cells(cube: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -19,7 +19,7 @@ def base_cells(cube: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """
     out = cube.filter(F.col("value_num").isNotNull() & (F.col("value_num") != 0))
     for axis, edges in dims.items():
-        leaves = sized_broadcast(leaves_of(edges).withColumnRenamed("member", f"_{axis}_leaf"))
+        leaves = lookup_side(leaves_of(edges).withColumnRenamed("member", f"_{axis}_leaf"))
         out = out.join(leaves, out[axis] == leaves[f"_{axis}_leaf"], "left_semi")
     return out
 

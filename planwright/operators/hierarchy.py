@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planwright.session import cut_lineage, sized_broadcast
+from planwright.session import cut_lineage, lookup_side
 
 
 class HierarchyCycleError(ValueError):
@@ -62,7 +62,7 @@ def closure(edges: DataFrame, max_levels: int = 10_000) -> DataFrame:
     e = _single(edges)
     # A self-edge (a family and a label sharing one name) is its own one-edge pair
     # and is never extended; any longer loop is a cycle.
-    step = sized_broadcast(
+    step = lookup_side(
         e.filter(F.col("parent") != F.col("child")).select("dimension", "parent", "child", "weight")
     )
     level = e.groupBy("dimension", F.col("parent").alias("ancestor"), F.col("child").alias("member")).agg(
@@ -113,7 +113,7 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     before, so it ends on cyclic graphs too.
     """
     e = _single(edges).select("dimension", "parent", "child").distinct()
-    step = sized_broadcast(e)
+    step = lookup_side(e)
     seen = cut_lineage(e.select("dimension", F.col("parent").alias("ancestor"), F.col("child").alias("member")))
     delta = seen
     while True:
@@ -139,7 +139,7 @@ def cycle_members(edges: DataFrame) -> DataFrame:
 def descendants(spark: SparkSession, edges: DataFrame, root: str) -> DataFrame:
     """The root and every member below it, with the length of the shortest path from the root."""
     e = edges.select("parent", "child").distinct()
-    step = sized_broadcast(e)
+    step = lookup_side(e)
     seen = spark.createDataFrame([(root, 0)], "member string, depth int")
     frontier = seen
     depth = 0
@@ -167,7 +167,7 @@ def leaves_of(raw_edges: DataFrame) -> DataFrame:
         .distinct()
     )
     return raw_edges.select(F.col("child_member").alias("member")).distinct().join(
-        sized_broadcast(parents), "member", "left_anti"
+        lookup_side(parents), "member", "left_anti"
     )
 
 
@@ -179,7 +179,7 @@ def leaf_closure(raw_edges: DataFrame, weighted: bool = False, include_self: boo
     """
     pairs = closure(edge_table(raw_edges)).drop("dimension")
     leaves = leaves_of(raw_edges)
-    below = pairs.join(sized_broadcast(leaves), pairs["member"] == leaves["member"], "left_semi").select(
+    below = pairs.join(lookup_side(leaves), pairs["member"] == leaves["member"], "left_semi").select(
         F.col("ancestor").alias("node"),
         F.col("member").alias("leaf"),
         (F.col("weight") if weighted else F.lit(1.0)).alias("w"),
@@ -199,7 +199,7 @@ def rollup(cells: DataFrame, axis: str, node_leaf: DataFrame, by: list[str], val
     once per (node, leaf) pair, times `w` when weighted.
     """
     per_leaf = cells.groupBy(F.col(axis).alias("_leaf"), *by).agg(F.sum(value).alias("_v"))
-    links = sized_broadcast(node_leaf)
+    links = lookup_side(node_leaf)
     joined = per_leaf.join(links, per_leaf["_leaf"] == links["leaf"])
     contrib = F.col("_v") * F.col("w") if weighted else F.col("_v")
     return joined.groupBy("node", *by).agg(F.sum(contrib).alias("value"))

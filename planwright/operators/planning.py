@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planwright.functions.values import add_months_key, is_month, month_key, month_of, year_of
-from planwright.session import cut_lineage, sized_broadcast
+from planwright.session import cut_lineage, lookup_side
 from planwright.spec import CELL, DEFAULT_SPEC, CubeSpec
 
 
@@ -132,6 +132,16 @@ def monthly_values(cube: DataFrame, measures: dict[str, str]) -> DataFrame:
 # ---------------------------------------------------------------- fixed price
 
 
+def fixed_price_inputs(cube: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
+    """Monthly values of the three fixed-price measures per cell, in one aggregate.
+
+    The three rules read this same table, so a job running all of them scans and
+    shuffles the cube once (Spark reuses the identical exchange).
+    """
+    return monthly_values(cube, {spec.fixed_cumulative: "_cumulative", spec.fixed_remaining: "_remaining",
+                                 spec.consumed_value: "_consumed"})
+
+
 def fixed_past(cube: DataFrame, version_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
     """Months before a version's current month keep the value of an earlier version.
 
@@ -139,7 +149,10 @@ def fixed_past(cube: DataFrame, version_dim: DataFrame, spec: CubeSpec = DEFAULT
     whose current month is not after the month (the month was current or future
     there), or the oldest version reached.
     """
-    vals = monthly_values(cube, {spec.fixed_cumulative: "value"}).filter("has_value").drop("has_value")
+    vals = (
+        fixed_price_inputs(cube, spec).filter("has__cumulative")
+        .select(*CELL, "period", F.col("_cumulative").alias("value"))
+    )
     prod = F.broadcast(production_versions(version_dim, spec).withColumnRenamed("current_month", "_c"))
     coords = vals.join(prod, "version").filter(F.col("period") < F.col("_c")).drop("_c")
     chain = version_ancestors(version_dim)
@@ -169,7 +182,10 @@ def fixed_past(cube: DataFrame, version_dim: DataFrame, spec: CubeSpec = DEFAULT
 
 def fixed_current(cube: DataFrame, version_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
     """The current month's output: this month's cumulative minus the previous calendar month's."""
-    vals = monthly_values(cube, {spec.fixed_cumulative: "value"}).filter("has_value")
+    vals = (
+        fixed_price_inputs(cube, spec).filter("has__cumulative")
+        .select(*CELL, "period", F.col("_cumulative").alias("value"))
+    )
     prod = F.broadcast(
         production_versions(version_dim, spec).select("version", F.col("current_month").alias("_c"))
         .withColumn("_prev", add_months_key(F.col("_c"), -1))
@@ -183,7 +199,7 @@ def fixed_current(cube: DataFrame, version_dim: DataFrame, spec: CubeSpec = DEFA
 
 def fixed_future(cube: DataFrame, version_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
     """Later months: the remaining budget, or failing that the value of consumed days."""
-    vals = monthly_values(cube, {spec.fixed_remaining: "_remaining", spec.consumed_value: "_consumed"})
+    vals = fixed_price_inputs(cube, spec)
     prod = F.broadcast(production_versions(version_dim, spec).withColumnRenamed("current_month", "_c"))
     later = vals.join(prod, "version").filter(F.col("period") > F.col("_c"))
     return later.select(*CELL, "period", F.coalesce("_remaining", "_consumed").alias("value")).filter(
@@ -209,7 +225,7 @@ def allocate_to_children(cube: DataFrame, project_dim: DataFrame, version_dim: D
     """
     projects = project_dim.filter(F.col("is_project") == "1").select(F.col("child_member").alias("parent_project")).distinct()
     sub_edges = project_dim.join(
-        sized_broadcast(projects), project_dim["parent_member"] == projects["parent_project"], "left_semi"
+        lookup_side(projects), project_dim["parent_member"] == projects["parent_project"], "left_semi"
     )
     children = sub_edges.groupBy(F.col("parent_member").alias("_kid_parent"), F.col("child_member").alias("child")).agg(
         F.max(F.col("end_date") == "").alias("_open"),
@@ -219,9 +235,9 @@ def allocate_to_children(cube: DataFrame, project_dim: DataFrame, version_dim: D
     vals = monthly_values(cube, {spec.fixed_remaining: "value"}).filter("has_value").drop("has_value")
     prod = F.broadcast(production_versions(version_dim, spec).withColumnRenamed("current_month", "_c"))
     facts = vals.join(prod, "version").join(
-        sized_broadcast(parents), vals["project"] == parents["parent_project"], "left_semi"
+        lookup_side(parents), vals["project"] == parents["parent_project"], "left_semi"
     )
-    kids = sized_broadcast(children)
+    kids = lookup_side(children)
     joined = facts.join(
         kids,
         (facts["project"] == kids["_kid_parent"])
@@ -290,8 +306,12 @@ def _cell_year_window():
 
 def ytd_in_version_year(pivot: DataFrame, version_dim: DataFrame) -> DataFrame:
     """Year-to-date revenue only within the version's own year; other years give 0."""
+    # one year per version, so each input row gives one output row even when a
+    # version's edges disagree (or one of them lacks its current month)
     versions = F.broadcast(
-        version_dim.select(F.col("child_member").alias("version"), F.substring("current_month", 1, 4).alias("_vy")).distinct()
+        version_dim.groupBy(F.col("child_member").alias("version")).agg(
+            F.max(F.substring("current_month", 1, 4)).alias("_vy")
+        )
     )
     rows = pivot.join(versions, "version").withColumn("year", year_of("period"))
     running = F.sum(_z(F.col("t_m_revenue"))).over(
@@ -364,7 +384,7 @@ def fixed_price_projects(project_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC)
 
 def overflow_days(cube: DataFrame, project_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
     """Produced days of a fixed-price project month that no named person booked."""
-    fixed = sized_broadcast(fixed_price_projects(project_dim, spec))
+    fixed = lookup_side(fixed_price_projects(project_dim, spec))
     cells = cube.join(fixed, cube["project"] == fixed["_fixed_project"], "left_semi")
     vals = monthly_values(cells, {spec.total_days: "_produced", spec.booked_days: "_booked"})
     named = F.col("resource") != spec.overflow
@@ -389,7 +409,7 @@ def overflow_production(cube: DataFrame, wide: DataFrame, project_dim: DataFrame
     a reconciliation needs no second pass.
     """
     keys = ["version", "project", "org", "period"]
-    fixed = sized_broadcast(fixed_price_projects(project_dim, spec))
+    fixed = lookup_side(fixed_price_projects(project_dim, spec))
     cells = cube.join(fixed, cube["project"] == fixed["_fixed_project"], "left_semi")
     totals = monthly_values(cells, {spec.total_production: "_total"}).select(
         *keys, F.col("_total"), _null().alias("_named"), _null().alias("_stored"),
@@ -502,7 +522,7 @@ def production_potential(used: DataFrame, present: DataFrame, period_dim: DataFr
     max(0, working days - used days) x rate x presence; NULL when any factor is missing.
     """
     capacity = F.broadcast(month_capacity(period_dim))
-    rate = sized_broadcast(title_day_rates(resource_dim, rates, currency))
+    rate = lookup_side(title_day_rates(resource_dim, rates, currency))
     rows = used.join(capacity, "period", "left").join(rate, "resource", "left").join(present, ["resource", "period"], "left")
     missing = F.col("working").isNull() | F.col("rate").isNull() | F.col("presence").isNull()
     idle = F.greatest(F.lit(0.0), F.col("working") - F.col("days_and_absences"))
@@ -514,7 +534,7 @@ def production_potential(used: DataFrame, present: DataFrame, period_dim: DataFr
 
 def capacity_bench(potential: DataFrame, resource_dim: DataFrame) -> DataFrame:
     """Unused capacity value and idle people per organisation unit and month."""
-    units = sized_broadcast(resource_dim.select(F.col("child_member").alias("resource"), "org_unit").distinct())
+    units = lookup_side(resource_dim.select(F.col("child_member").alias("resource"), "org_unit").distinct())
     rows = potential.join(units, "resource")
     return rows.groupBy("org_unit", "period").agg(
         F.sum("potential").alias("potential"),

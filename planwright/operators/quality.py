@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planwright.functions.values import is_month, parse_number, period_grain
-from planwright.session import sized_broadcast
+from planwright.session import lookup_side
 from planwright.spec import AXIS_RAW_COLUMN, DIMENSION_MODELS, RAW_CELL_COLUMNS
 
 COORDINATES = RAW_CELL_COLUMNS[:6]
@@ -60,15 +60,24 @@ def check_parse_rate(cells: DataFrame) -> DataFrame:
     )
 
 
+GRAINS = ("month", "other", "year", "ytd", "ytg")  # sorted, as listed in the report
+
+
 def check_additivity(cube: DataFrame) -> DataFrame:
-    """Cube groups whose rows mix period grains, so a plain sum would double count."""
-    grains = cube.withColumn("_grain", period_grain("period")).groupBy(
-        "version", "project", "org", "resource", "measure"
-    ).agg(
-        F.count_distinct("_grain").cast("int").alias("grains"),
-        F.array_join(F.array_sort(F.collect_set("_grain")), ",").alias("grain_list"),
+    """Cube groups whose rows mix period grains, so a plain sum would double count.
+
+    One flag per grain (five partial maxima) instead of a distinct count, so the
+    aggregate reduces map-side however many rows a group holds.
+    """
+    grain = period_grain("period")
+    flags = cube.groupBy("version", "project", "org", "resource", "measure").agg(
+        *[F.max(grain == g).alias(f"_{g}") for g in GRAINS]
     )
-    return grains.filter(F.col("grains") > 1)
+    count = reduce(lambda a, b: a + b, [F.col(f"_{g}").cast("int") for g in GRAINS])
+    listed = F.concat_ws(",", *[F.when(F.col(f"_{g}"), F.lit(g)) for g in GRAINS])
+    return flags.select(
+        "version", "project", "org", "resource", "measure", count.alias("grains"), listed.alias("grain_list")
+    ).filter(F.col("grains") > 1)
 
 
 def check_join_fanout(lookups: dict[str, DataFrame]) -> DataFrame:
@@ -108,7 +117,7 @@ def orphan_members(cells: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     used = _coordinate_pairs(cells).filter(F.col("member").isNotNull()).groupBy("axis", "member").agg(
         F.count(F.lit(1)).alias("cells")
     )
-    return used.join(sized_broadcast(dimension_members(dims)), ["axis", "member"], "left_anti")
+    return used.join(lookup_side(dimension_members(dims)), ["axis", "member"], "left_anti")
 
 
 def duplicate_cells(cells: DataFrame) -> DataFrame:
@@ -144,11 +153,18 @@ def classify_raw_cells(cells: DataFrame, dims: dict[str, DataFrame], placeholder
     copies = ided.groupBy(*RAW_CELL_COLUMNS).agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_copies")
     ).filter(F.col("_copies") > 1).drop("_copies")
+    # Values conflict unless all are equal: min differs from max, or NULLs sit beside
+    # values. Both are partial aggregates, so no distinct expansion is needed.
     conflicts = cells.groupBy(*COORDINATES).agg(
-        _distinct_count_with_null(F.col("value_text")).alias("_values")
-    ).filter(F.col("_values") > 1).drop("_values").withColumn("_conflict", F.lit(True))
-    copies_b = sized_broadcast(copies)
-    conflicts_b = sized_broadcast(conflicts)
+        (
+            (F.min("value_text") != F.max("value_text"))
+            | (F.max(F.col("value_text").isNull()) & F.max(F.col("value_text").isNotNull()))
+        ).alias("_conflict")
+    ).filter("_conflict")
+    # Both tables come from the facts, so no broadcast is forced: AQE turns the joins
+    # into broadcasts when the measured repeats are few and splits skewed keys otherwise.
+    copies_b = copies
+    conflicts_b = conflicts
     rows = ided.join(copies_b, _null_safe_join(ided, copies_b, RAW_CELL_COLUMNS), "left").select(
         ided["*"], copies_b["_first"]
     )
@@ -159,7 +175,7 @@ def classify_raw_cells(cells: DataFrame, dims: dict[str, DataFrame], placeholder
     for name, df in dims.items():
         column = AXIS_RAW_COLUMN[name]
         flag = f"_known_{column}"
-        members = sized_broadcast(df.select(F.col("child_member").alias(flag + "_m")).distinct().withColumn(flag, F.lit(True)))
+        members = lookup_side(df.select(F.col("child_member").alias(flag + "_m")).distinct().withColumn(flag, F.lit(True)))
         rows = rows.join(members, rows[column] == members[flag + "_m"], "left").drop(flag + "_m")
         known.append(F.coalesce(F.col(flag), F.lit(False)))
     num = parse_number("value_text")
@@ -216,7 +232,8 @@ def table_census(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(
             counts.select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"), per_column.alias("_p"))
             .select("table_name", "_p.column_name", F.col("_p.position").cast("int").alias("position"),
-                    "_p.data_type", F.col("row_count").cast("bigint"), F.col("_p.filled_count").cast("bigint"))
+                    "_p.data_type", F.col("row_count").cast("bigint").alias("row_count"),
+                    F.col("_p.filled_count").cast("bigint").alias("filled_count"))
         )
     return reduce(DataFrame.unionByName, parts)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from planwright.functions.values import is_month
 from planwright.operators.ranking import rank_rows
-from planwright.session import sized_broadcast
+from planwright.session import lookup_side
 from planwright.spec import DEFAULT_SPEC, CubeSpec
 
 
@@ -94,7 +94,7 @@ def exclude_members(cube: DataFrame, org_dim: DataFrame, spec: CubeSpec = DEFAUL
         .distinct()
     )
     kept = cube.filter(keep)
-    return kept.join(sized_broadcast(totals), kept["org"] == F.col("_org"), "left_anti")
+    return kept.join(lookup_side(totals), kept["org"] == F.col("_org"), "left_anti")
 
 
 def scenario_filter(cube: DataFrame, version_dim: DataFrame, kind: str) -> DataFrame:
@@ -121,13 +121,13 @@ def member_labels(dim: DataFrame, label: str, predicate: Column | None = None,
             .filter(F.col("_member").isNotNull() & (F.col("_member") != ""))
             .distinct()
         )
-        pairs = pairs.join(sized_broadcast(parents), "_member", "left_anti")
+        pairs = pairs.join(lookup_side(parents), "_member", "left_anti")
     return pairs
 
 
 def total_by_label(cells: DataFrame, axis: str, labels: DataFrame) -> DataFrame:
     """Sum `value_num` per label of the cell's member on `axis`; namesakes merge."""
-    lookup = sized_broadcast(labels)
+    lookup = lookup_side(labels)
     joined = cells.join(lookup, cells[axis] == lookup["_member"])
     return joined.groupBy("label").agg(F.sum("value_num").alias("total"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from planwright.functions import derived as D
 from planwright.functions.values import is_month, month_of, year_of
-from planwright.session import sized_broadcast
+from planwright.session import lookup_side
 from planwright.spec import CELL, DEFAULT_SPEC, WIDE_KEYS, CubeSpec
 
 PROJECT_ATTRS = {
@@ -97,7 +97,7 @@ def enrich(pivot: DataFrame, project_dim: DataFrame, version_dim: DataFrame,
     list, so they are broadcast; the project lookup grows with the data and is
     broadcast only after its size is checked.
     """
-    projects = sized_broadcast(project_lookup(project_dim))
+    projects = lookup_side(project_lookup(project_dim))
     versions = F.broadcast(version_lookup(version_dim))
     months = F.broadcast(working_days_lookup(period_dim))
     measures = list(spec.measure_columns.values())

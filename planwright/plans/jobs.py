@@ -527,9 +527,9 @@ def forecast_revision_report(spark: SparkSession, source_dir: str, version: str
     compared = planning.compare_versions(_pivot(spark, source_dir), vdim)
     rows = compared.filter((F.col("version") == version) & F.col("period").startswith(year))
     clients = query.member_labels(_dim(spark, source_dir, "project"), "client_name")
-    from planwright.session import sized_broadcast
+    from planwright.session import lookup_side
 
-    lookup = sized_broadcast(clients)
+    lookup = lookup_side(clients)
     joined = rows.join(lookup, rows["project"] == lookup["_member"], "left")
     out = joined.groupBy(F.col("label").alias("client_name")).agg(
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("current"),

@@ -73,6 +73,7 @@ SQL_FILES: dict[str, str] = {
     "unit_ytd_production": "org_node_ytd_revenue.sql",
     "resource_production_current": "ranked_person_revenue.sql",
     "refresh_version_partition": "version_partition_keys.sql",
+    "validate_raw_cells": "quarantined_cells.sql",
 }
 
 

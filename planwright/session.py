@@ -8,9 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count of a growing lookup that is still shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def local_session(app: str = "planwright", cores: str = "*") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, no UI)."""
@@ -58,12 +55,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a lookup whose row count is checked to be under `limit`.
+def lookup_side(df: DataFrame) -> DataFrame:
+    """The build side of a join with a lookup that grows with the data, left without a hint.
 
-    Beyond the limit the plain DataFrame is returned and the planner shuffles both
-    sides (AQE may still switch to a broadcast once it sees runtime sizes).
+    Spark broadcasts it only when its size estimate (an upper bound taken from file
+    statistics) is under `spark.sql.autoBroadcastJoinThreshold`, and AQE re-checks
+    that against the measured shuffle output at run time; beyond the threshold the
+    join is a sort-merge join whose skewed partitions AQE splits. Lookups of a fixed
+    size (calendar, version list, org chart, rate card) are broadcast explicitly
+    with `bounded` instead.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
     return df
+
+
+def bounded(df: DataFrame) -> DataFrame:
+    """Broadcast a lookup whose size is fixed by the calendar or a small fixed list."""
+    return F.broadcast(df)
