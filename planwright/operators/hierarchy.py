@@ -203,3 +203,36 @@ def rollup(cells: DataFrame, axis: str, node_leaf: DataFrame, by: list[str], val
     joined = per_leaf.join(links, per_leaf["_leaf"] == links["leaf"])
     contrib = F.col("_v") * F.col("w") if weighted else F.col("_v")
     return joined.groupBy("node", *by).agg(F.sum(contrib).alias("value"))
+
+
+def subtree_leaves(spark: SparkSession, raw_edges: DataFrame, root: str) -> DataFrame:
+    """Distinct leaves at any depth below `root` (the root itself if it is a leaf)."""
+    below = descendants(spark, edge_table(raw_edges), root)
+    return below.join(leaves_of(raw_edges), "member", "left_semi")
+
+
+def subtree_cells(spark: SparkSession, cube: DataFrame, raw_edges: DataFrame, axis: str, root: str) -> DataFrame:
+    """Cells whose member on `axis` is a leaf under `root`, each cell once however many paths lead there."""
+    leaves = lookup_side(subtree_leaves(spark, raw_edges, root).withColumnRenamed("member", "_leaf"))
+    return cube.join(leaves, cube[axis] == leaves["_leaf"], "left_semi")
+
+
+def subtree_total(spark: SparkSession, cells: DataFrame, raw_edges: DataFrame, axis: str, root: str) -> DataFrame:
+    """One total over the distinct leaves below `root`; NULL when nothing matches."""
+    return subtree_cells(spark, cells, raw_edges, axis, root).agg(F.sum("value_num").alias("total"))
+
+
+def consolidate(cells: DataFrame, raw_edges: DataFrame, axis: str, by: list[str], weighted: bool = False,
+                non_additive: tuple[str, ...] = ()) -> DataFrame:
+    """The value of every consolidated node of one axis from its leaves, per `by`.
+
+    Distinct leaves by default; with `weighted`, the product of edge weights summed
+    over every path. Refuses measures listed in `non_additive` (rates, headcount):
+    their values have no meaning as sums.
+    """
+    if non_additive and "measure" in cells.columns:
+        bad = cells.filter(F.col("measure").isin(*non_additive)).limit(1).count()
+        if bad:
+            raise ValueError("rates, headcount and presence cannot be consolidated by summing")
+    links = leaf_closure(raw_edges, weighted=weighted)
+    return rollup(cells, axis, links, by, weighted=weighted)

@@ -35,6 +35,16 @@ def model_test_counts(df: DataFrame, model: str, not_null: list[str], accepted:
     return reduce(DataFrame.unionByName, stacked)
 
 
+def check_not_null(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
+    """Rows where each column is NULL, one row per column."""
+    return model_test_counts(df, model, columns, {})
+
+
+def check_accepted_values(df: DataFrame, model: str, column: str, values: list[str]) -> DataFrame:
+    """Rows whose column is neither NULL nor one of `values`."""
+    return model_test_counts(df, model, [], {column: values})
+
+
 def run_model_tests(cube: DataFrame, wide: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The eighteen declarative tests over the built tables, failing or not."""
     parts = [

@@ -140,3 +140,8 @@ def total_by_axis(cells: DataFrame, axis: str) -> DataFrame:
 def order_totals(totals: DataFrame, key: str, value: str = "total", name: str = "rank") -> DataFrame:
     """Rank totals largest first, NULL totals last, ties by key ascending with NULL keys last."""
     return rank_rows(totals, [F.col(value).desc_nulls_last(), F.col(key).asc_nulls_last()], name)
+
+
+def total_by_attribute(cells: DataFrame, axis: str, dim: DataFrame, predicate: Column, label: str) -> DataFrame:
+    """Sum over members chosen by an attribute, per member label (e.g. days on fixed-price projects)."""
+    return total_by_label(cells, axis, member_labels(dim, label, predicate=predicate))

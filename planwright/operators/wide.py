@@ -88,24 +88,37 @@ def working_days_lookup(period_dim: DataFrame) -> DataFrame:
     )
 
 
+def join_project_attrs(rows: DataFrame, project_dim: DataFrame) -> DataFrame:
+    """Left join of the project attributes; a project with conflicting edges repeats the row.
+
+    The lookup grows with the data, so the planner's size threshold decides whether
+    it is broadcast.
+    """
+    projects = lookup_side(project_lookup(project_dim))
+    return rows.join(projects, rows["project"] == projects["_project"], "left").drop("_project")
+
+
+def join_version_attrs(rows: DataFrame, version_dim: DataFrame) -> DataFrame:
+    """Left join of the version attributes; the version list is bounded, so it is broadcast."""
+    versions = F.broadcast(version_lookup(version_dim))
+    return rows.join(versions, rows["version"] == versions["_version"], "left").drop("_version")
+
+
+def join_working_days(rows: DataFrame, period_dim: DataFrame) -> DataFrame:
+    """Left join of the month's working days (NULL when absent or not positive), broadcast."""
+    months = F.broadcast(working_days_lookup(period_dim))
+    return rows.join(months, rows["period"] == months["_period"], "left").drop("_period")
+
+
 def enrich(pivot: DataFrame, project_dim: DataFrame, version_dim: DataFrame,
            period_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
     """Join project, version and calendar attributes and add the simple derived measures.
 
     A pivot row appears once per matching lookup combination; unmatched lookups give
-    NULLs. The period and version lookups are bounded by the calendar and the version
-    list, so they are broadcast; the project lookup grows with the data and is
-    broadcast only after its size is checked.
+    NULLs.
     """
-    projects = lookup_side(project_lookup(project_dim))
-    versions = F.broadcast(version_lookup(version_dim))
-    months = F.broadcast(working_days_lookup(period_dim))
     measures = list(spec.measure_columns.values())
-    joined = (
-        pivot.join(projects, pivot["project"] == projects["_project"], "left")
-        .join(versions, pivot["version"] == versions["_version"], "left")
-        .join(months, pivot["period"] == months["_period"], "left")
-    )
+    joined = join_working_days(join_version_attrs(join_project_attrs(pivot, project_dim), version_dim), period_dim)
     return joined.select(
         *WIDE_KEYS,
         *measures,

@@ -127,17 +127,9 @@ def descendants(spark: SparkSession, source_dir: str, root: str = "Group Total")
     return hierarchy.descendants(spark, edges, root)
 
 
-def _subtree_leaves(spark, source_dir, root):
-    org = _dim(spark, source_dir, "org")
-    below = hierarchy.descendants(spark, hierarchy.edge_table(org), root)
-    return below.join(hierarchy.leaves_of(org), "member", "left_semi").select(F.col("member").alias("_leaf"))
-
-
 def subtree_cells(spark: SparkSession, source_dir: str, root: str = "Brightfold Consulting") -> DataFrame:
     """Cube cells booked on a leaf org below the root, each cell once."""
-    c = cube(spark, source_dir)
-    leaves = F.broadcast(_subtree_leaves(spark, source_dir, root))
-    return c.join(leaves, c["org"] == leaves["_leaf"], "left_semi")
+    return hierarchy.subtree_cells(spark, cube(spark, source_dir), _dim(spark, source_dir, "org"), "org", root)
 
 
 def subtree_total(spark: SparkSession, source_dir: str, root: str = "Group Total", measure: str = REVENUE,
@@ -146,8 +138,7 @@ def subtree_total(spark: SparkSession, source_dir: str, root: str = "Group Total
     c = cube(spark, source_dir)
     cells = c.filter((F.col("measure") == measure) & (F.col("version") == version) & is_month("period")
                      & F.col("period").startswith(year))
-    leaves = F.broadcast(_subtree_leaves(spark, source_dir, root))
-    return cells.join(leaves, cells["org"] == leaves["_leaf"], "left_semi").agg(F.sum("value_num").alias("total"))
+    return hierarchy.subtree_total(spark, cells, _dim(spark, source_dir, "org"), "org", root)
 
 
 def _org_revenue_months(spark, source_dir):
@@ -157,14 +148,14 @@ def _org_revenue_months(spark, source_dir):
 
 def consolidate_leaves(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every consolidated org node per version and month from its distinct leaves."""
-    links = hierarchy.leaf_closure(_dim(spark, source_dir, "org"))
-    return hierarchy.rollup(_org_revenue_months(spark, source_dir), "org", links, ["version", "period"])
+    return hierarchy.consolidate(_org_revenue_months(spark, source_dir), _dim(spark, source_dir, "org"), "org",
+                                 ["version", "period"])
 
 
 def consolidate_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every consolidated org node as the weighted sum of its leaves along every path."""
-    links = hierarchy.leaf_closure(_dim(spark, source_dir, "org"), weighted=True)
-    return hierarchy.rollup(_org_revenue_months(spark, source_dir), "org", links, ["version", "period"], weighted=True)
+    return hierarchy.consolidate(_org_revenue_months(spark, source_dir), _dim(spark, source_dir, "org"), "org",
+                                 ["version", "period"], weighted=True)
 
 
 def hierarchy_closure(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -253,9 +244,8 @@ def total_by_attribute(spark: SparkSession, source_dir: str, version: str = CURR
     c = cube(spark, source_dir)
     cells = c.filter((F.col("measure") == DEFAULT_SPEC.booked_days) & (F.col("version") == version)
                      & is_month("period") & F.col("period").startswith(year))
-    labels = query.member_labels(_dim(spark, source_dir, "project"), "name",
-                                 predicate=F.col("billing_mode") == DEFAULT_SPEC.fixed_price)
-    return query.total_by_label(cells, "project", labels)
+    return query.total_by_attribute(cells, "project", _dim(spark, source_dir, "project"),
+                                    F.col("billing_mode") == DEFAULT_SPEC.fixed_price, "name")
 
 
 def total_by_axis(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -140,6 +140,11 @@ class CubeSpec:
     consumed_value: str = "Consumed Days Value"
     presence: str = "Presence"
     day_rate_annual: str = "Day Rate Annual"
+    # Rates, headcount and presence are not additive: no roll-up may sum them.
+    non_additive: tuple[str, ...] = (
+        "Day Rate Annual", "Day Rate Monthly", "Buy Rate Annual", "Buy Rate Monthly",
+        "Monthly Headcount", "Presence",
+    )
     measure_columns: dict = field(default=None, compare=False, hash=False)
 
     def __post_init__(self):
