@@ -255,10 +255,15 @@ def allocate_to_children(cube: DataFrame, project_dim: DataFrame, version_dim: D
 
 
 def fixed_cumulative(wide: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
-    """Running fixed-price theoretical output per cell within each year; NULL for other modes."""
+    """Running theoretical output per cell within each year, shown on fixed-price rows; NULL for other modes.
+
+    The sum runs over every row of the cell and year, in the monthly table's
+    deterministic row order.
+    """
+    from planwright.operators.wide import ytd_window
+
     fixed = F.col("billing_mode") == spec.fixed_price
-    w = Window.partitionBy(*CELL, "year").orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum(F.when(fixed, F.col("theoretical_production"))).over(w)
+    running = F.sum("theoretical_production").over(ytd_window())
     return wide.select(*CELL, "period", F.when(fixed, running).alias("fixed_cumulative"))
 
 

@@ -1,7 +1,7 @@
 -- with: tall_cube monthly_pivot enriched_rows monthly_wide
 SELECT version, project, org, resource, period,
        CASE WHEN billing_mode = 'Fixed price' THEN
-           sum(CASE WHEN billing_mode = 'Fixed price' THEN theoretical_production END) OVER (
+           sum(theoretical_production) OVER (
                PARTITION BY version, project, org, resource, year
                ORDER BY period, billing_mode ASC NULLS FIRST, is_project ASC NULLS FIRST, business_unit ASC NULLS FIRST,
                         manager ASC NULLS FIRST, client_id ASC NULLS FIRST, client_name ASC NULLS FIRST,
