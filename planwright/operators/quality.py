@@ -25,28 +25,32 @@ def model_test_counts(df: DataFrame, model: str, not_null: list[str], accepted:
     aggs += [
         F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*values)).alias(f"av_{c}") for c, values in accepted.items()
     ]
-    wide = df.agg(*aggs)
+    wide = df.agg(*aggs, F.count(F.lit(1)).alias("_rows"))
     tests = [(f"nn_{c}", c, "not_null") for c in not_null] + [(f"av_{c}", c, "accepted_values") for c in accepted]
-    stacked = [
-        wide.select(F.lit(model).alias("model"), F.lit(c).alias("column"), F.lit(t).alias("test"),
-                    F.col(name).cast("bigint").alias("failures"))
+    per_test = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.lit(t).alias("test"), F.col(name).cast("bigint").alias("failures"))
         for name, c, t in tests
-    ]
-    return reduce(DataFrame.unionByName, stacked)
+    ]))
+    return wide.select(F.lit(model).alias("model"), per_test.alias("_t"), F.col("_rows").alias("table_rows")).select(
+        "model", "_t.column", "_t.test", "_t.failures", "table_rows"
+    )
 
 
 def check_not_null(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
     """Rows where each column is NULL, one row per column."""
-    return model_test_counts(df, model, columns, {})
+    return model_test_counts(df, model, columns, {}).drop("table_rows")
 
 
 def check_accepted_values(df: DataFrame, model: str, column: str, values: list[str]) -> DataFrame:
     """Rows whose column is neither NULL nor one of `values`."""
-    return model_test_counts(df, model, [], {column: values})
+    return model_test_counts(df, model, [], {column: values}).drop("table_rows")
 
 
 def run_model_tests(cube: DataFrame, wide: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The eighteen declarative tests over the built tables, failing or not."""
+    """The eighteen declarative tests over the built tables, failing or not, with each table's row count.
+
+    One aggregate per table computes all of its tests and its row count.
+    """
     parts = [
         model_test_counts(cube, "build_cube", ["period", "version", "measure"], {}),
         model_test_counts(wide, "build_wide_cube", ["period", "version", "project"], {}),
@@ -56,6 +60,11 @@ def run_model_tests(cube: DataFrame, wide: DataFrame, dims: dict[str, DataFrame]
     return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
 
 
+def model_test_results(cube: DataFrame, wide: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The eighteen tests as reported: model, column, test, failures, passed."""
+    return run_model_tests(cube, wide, dims).drop("table_rows")
+
+
 def check_parse_rate(cells: DataFrame) -> DataFrame:
     """Per raw measure label: missing values, unparsable values, zeros and the parse rate."""
     num = parse_number("value_text")
