@@ -126,10 +126,15 @@ def member_labels(dim: DataFrame, label: str, predicate: Column | None = None,
 
 
 def total_by_label(cells: DataFrame, axis: str, labels: DataFrame) -> DataFrame:
-    """Sum `value_num` per label of the cell's member on `axis`; namesakes merge."""
+    """Sum `value_num` per label of the cell's member on `axis`; namesakes merge.
+
+    Cells are first summed per member (map-side), so the label join sees one row per
+    member however many cells a hot member holds.
+    """
+    per_member = cells.groupBy(F.col(axis).alias("_m")).agg(F.sum("value_num").alias("_v"))
     lookup = lookup_side(labels)
-    joined = cells.join(lookup, cells[axis] == lookup["_member"])
-    return joined.groupBy("label").agg(F.sum("value_num").alias("total"))
+    joined = per_member.join(lookup, per_member["_m"] == lookup["_member"])
+    return joined.groupBy("label").agg(F.sum("_v").alias("total"))
 
 
 def total_by_axis(cells: DataFrame, axis: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from planwright.functions.values import is_month
 from planwright.operators import conform, hierarchy, planning, quality, query, wide
 from planwright.operators.ranking import top_rows
+from planwright.session import lookup_side
 from planwright.sources import read_cells, read_dimension, read_table
 from planwright.spec import DEFAULT_SPEC, DIMENSION_TABLES, RAW_TABLES
 
@@ -516,14 +517,13 @@ def forecast_revision_report(spark: SparkSession, source_dir: str, version: str
     vdim = _dim(spark, source_dir, "version")
     compared = planning.compare_versions(_pivot(spark, source_dir), vdim)
     rows = compared.filter((F.col("version") == version) & F.col("period").startswith(year))
+    # one row per project before the client lookup, however many cells a project has
+    per_project = rows.groupBy("project").agg(F.sum("value").alias("_cur"), F.sum("previous_value").alias("_prev"))
     clients = query.member_labels(_dim(spark, source_dir, "project"), "client_name")
-    from planwright.session import lookup_side
-
-    lookup = lookup_side(clients)
-    joined = rows.join(lookup, rows["project"] == lookup["_member"], "left")
+    joined = per_project.join(lookup_side(clients), per_project["project"] == clients["_member"], "left")
     out = joined.groupBy(F.col("label").alias("client_name")).agg(
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("current"),
-        F.coalesce(F.sum("previous_value"), F.lit(0.0)).alias("previous"),
+        F.coalesce(F.sum("_cur"), F.lit(0.0)).alias("current"),
+        F.coalesce(F.sum("_prev"), F.lit(0.0)).alias("previous"),
     )
     return out.withColumn("revision", F.col("current") - F.col("previous"))
 

@@ -23,6 +23,33 @@ def local_session(app: str = "planwright", cores: str = "*") -> SparkSession:
     )
 
 
+def cluster_settings(input_bytes: int, executors: int, cores_per_executor: int = 8) -> dict[str, str]:
+    """Spark settings sized for a cluster run over `input_bytes` of cell exports.
+
+    Shuffle partitions start at about 256 MB of compressed input per task (AQE
+    coalesces what turns out smaller and splits skewed join partitions); file splits
+    are 512 MB; speculation re-runs stragglers; decommissioned executors hand their
+    shuffle files on. Apply them when building the session, e.g.
+    `SparkSession.builder.config(map=cluster_settings(100 * 2**40, 1000))`.
+    """
+    slots = executors * cores_per_executor
+    partitions = max(slots * 2, input_bytes // (256 * 2**20))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": "512m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.speculation": "true",
+        "spark.decommission.enabled": "true",
+        "spark.storage.decommission.shuffleBlocks.enabled": "true",
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, taken from `spark.checkpoint.dir`.
 
