@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planwright.functions.values import is_month, parse_number, period_grain
-from planwright.session import lookup_side
+from planwright.session import checked_broadcast, lookup_side
 from planwright.spec import AXIS_RAW_COLUMN, DIMENSION_MODELS, RAW_CELL_COLUMNS
 
 COORDINATES = RAW_CELL_COLUMNS[:6]
@@ -164,32 +164,32 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys) -> Column:
 def classify_raw_cells(cells: DataFrame, dims: dict[str, DataFrame], placeholder: str = "~") -> DataFrame:
     """Every raw cell with `reason`, the first check it fails, or NULL when it passes.
 
-    Repeats are found by grouping rather than by a window over the copies, so a group
-    of copies holding a large share of the rows is reduced map-side instead of
-    landing in one task; the copy that passes is the one with the smallest row id.
+    One aggregate over the six coordinates finds the cells exported more than once
+    and whether their values conflict (min differs from max, or NULL beside values;
+    both partial aggregates). Only the rows of those cells, usually few, are grouped
+    again on all seven columns to tell which copy passes (the smallest row id). The
+    two small results are stored, counted and broadcast back to the rows, so the raw
+    rows are never shuffled for the joins and a group of copies holding a large share
+    of all rows is reduced map-side instead of landing in one task.
     """
     ided = cells.withColumn("_id", F.monotonically_increasing_id())
-    copies = ided.groupBy(*RAW_CELL_COLUMNS).agg(
-        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_copies")
-    ).filter(F.col("_copies") > 1).drop("_copies")
-    # Values conflict unless all are equal: min differs from max, or NULLs sit beside
-    # values. Both are partial aggregates, so no distinct expansion is needed.
-    conflicts = cells.groupBy(*COORDINATES).agg(
+    multi = ided.groupBy(*COORDINATES).agg(
+        F.count(F.lit(1)).alias("_n"),
         (
             (F.min("value_text") != F.max("value_text"))
             | (F.max(F.col("value_text").isNull()) & F.max(F.col("value_text").isNotNull()))
-        ).alias("_conflict")
-    ).filter("_conflict")
-    # Both tables come from the facts, so no broadcast is forced: AQE turns the joins
-    # into broadcasts when the measured repeats are few and splits skewed keys otherwise.
-    copies_b = copies
-    conflicts_b = conflicts
-    rows = ided.join(copies_b, _null_safe_join(ided, copies_b, RAW_CELL_COLUMNS), "left").select(
-        ided["*"], copies_b["_first"]
-    )
-    rows = rows.join(conflicts_b, _null_safe_join(rows, conflicts_b, COORDINATES), "left").select(
-        rows["*"], conflicts_b["_conflict"]
-    )
+        ).alias("_conflict"),
+    ).filter(F.col("_n") > 1).select(*[F.col(c).alias(f"_k_{c}") for c in COORDINATES], "_conflict")
+    multi_b = checked_broadcast(multi)
+    same_cell = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in COORDINATES])
+    repeated = ided.join(multi_b, same_cell, "left_semi")
+    copies = repeated.groupBy(*RAW_CELL_COLUMNS).agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_copies")
+    ).filter(F.col("_copies") > 1).select(*[F.col(c).alias(f"_c_{c}") for c in RAW_CELL_COLUMNS], "_first")
+    copies_b = checked_broadcast(copies)
+    same_row = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in RAW_CELL_COLUMNS])
+    rows = ided.join(copies_b, same_row, "left").select(*RAW_CELL_COLUMNS, "_id", "_first")
+    rows = rows.join(multi_b, same_cell, "left").select(*RAW_CELL_COLUMNS, "_id", "_first", "_conflict")
     known = []
     for name, df in dims.items():
         column = AXIS_RAW_COLUMN[name]

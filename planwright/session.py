@@ -82,6 +82,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Most rows a table derived from the facts may have and still be shipped to every executor.
+BROADCAST_ROW_LIMIT = 5_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Store a table derived from the facts, count it, and broadcast it only if it is small.
+
+    The table is written once by a reliable checkpoint, so the count and the join
+    both read the stored rows instead of recomputing them. Beyond `max_rows` the
+    stored table joins as a sort-merge join, with AQE splitting skewed keys.
+    """
+    stored = cut_lineage(df)
+    return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored
+
+
 def lookup_side(df: DataFrame) -> DataFrame:
     """The build side of a join with a lookup that grows with the data, left without a hint.
 
