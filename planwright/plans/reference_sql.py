@@ -74,6 +74,7 @@ SQL_FILES: dict[str, str] = {
     "resource_production_current": "ranked_person_revenue.sql",
     "refresh_version_partition": "version_partition_keys.sql",
     "validate_raw_cells": "quarantined_cells.sql",
+    "allocate_to_children": "sub_project_allocation.sql",
 }
 
 

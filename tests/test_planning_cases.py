@@ -202,3 +202,28 @@ def test_version_ancestors_walk_the_chain(spark):
              planning.version_ancestors(B.versions(spark, CHAIN)).collect()}
     assert pairs == {("V06", "V05"): 1, ("V07", "V06"): 1, ("V07", "V05"): 2, ("S06", "V05"): 1}
     assert F is not None
+
+
+def test_allocation_on_the_largest_tables(spark, data_root):
+    """Only the largest extract books remaining fixed revenue on parent projects."""
+    import os
+
+    from planwright.plans import jobs
+    from planwright.plans.reference_sql import reference_sql
+    from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
+
+    folder = os.path.join(data_root, "sf0.1")
+    df = jobs.allocate_to_children(spark, folder)
+    got = rows_of_spark(df)
+    assert got
+    assert_same_rows(got, rows_of_duck(duck(folder), reference_sql()["allocate_to_children"]), df.columns)
+    shares = {}
+    for version, period, org, resource, project, parent, value in got:
+        key = (version, period, org, resource, parent)
+        shares[key] = shares.get(key, 0.0) + value
+    source = duck(folder).execute(
+        "SELECT version_code, period_code, org_unit, resource_code, booking_code, max(TRY_CAST(value_text AS DOUBLE)) "
+        "FROM cube_cells WHERE measure_label = 'Fixed Revenue Remaining' GROUP BY ALL").fetchall()
+    values = {tuple(r[:5]): r[5] for r in source}
+    for key, total in shares.items():
+        assert total == pytest.approx(values[key])
