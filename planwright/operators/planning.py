@@ -24,14 +24,6 @@ def _z(c: Column) -> Column:
     return F.coalesce(c, F.lit(0.0))
 
 
-def _keys_equal(left: DataFrame, right: DataFrame, keys) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 # ---------------------------------------------------------------- versions
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planwright.functions.values import is_month, parse_number, period_grain
+from planwright.functions.values import parse_number, period_grain
 from planwright.session import checked_broadcast, lookup_side
 from planwright.spec import AXIS_RAW_COLUMN, DIMENSION_MODELS, RAW_CELL_COLUMNS
 
@@ -60,11 +60,6 @@ def run_model_tests(cube: DataFrame, wide: DataFrame, dims: dict[str, DataFrame]
     return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
 
 
-def model_test_results(cube: DataFrame, wide: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The eighteen tests as reported: model, column, test, failures, passed."""
-    return run_model_tests(cube, wide, dims).drop("table_rows")
-
-
 def check_parse_rate(cells: DataFrame) -> DataFrame:
     """Per raw measure label: missing values, unparsable values, zeros and the parse rate."""
     num = parse_number("value_text")
@@ -153,14 +148,6 @@ def duplicate_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def classify_raw_cells(cells: DataFrame, dims: dict[str, DataFrame], placeholder: str = "~") -> DataFrame:
     """Every raw cell with `reason`, the first check it fails, or NULL when it passes.
 
@@ -275,8 +262,4 @@ def preview_rows(tables: dict[str, DataFrame], n: int = 10) -> DataFrame:
                 F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row_json"),
             )
         )
-    return reduce(DataFrame.unionByName, parts)
-
-
-def monthly_only(cube: DataFrame) -> DataFrame:
-    return cube.filter(is_month("period"))
+    return reduce(DataFrame.unionByName, parts)
\ No newline at end of file

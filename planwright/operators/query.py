@@ -18,13 +18,6 @@ from planwright.session import lookup_side
 from planwright.spec import DEFAULT_SPEC, CubeSpec
 
 
-def version_attributes(version_dim: DataFrame) -> DataFrame:
-    """Distinct (version, current_month, previous_version, version_type) of the version edges."""
-    return version_dim.select(
-        F.col("child_member").alias("version"), "current_month", "previous_version", "version_type"
-    ).distinct()
-
-
 def current_version(version_dim: DataFrame, as_of: dt.date, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
     """The default version for a date: latest Production version whose current month is not after it.
 

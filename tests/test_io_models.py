@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from planwright.plans import jobs, models
 from planwright.sources import materialize, read_dimension_csv, read_materialized, write_dimension_csv
-from tests import builders as B
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -128,4 +127,3 @@ def test_level_edges(spark):
     out = {(r["parent_member"], r["child_member"], r["label"]) for r in
            levels_to_edges(levels, ["l0", "l1", "l2"], ["label"]).collect()}
     assert out == {("", "ALL", ""), ("ALL", "A", ""), ("A", "x", "lx"), ("A", "y", "ly"), ("ALL", "B", "lb")}
-    assert B is not None

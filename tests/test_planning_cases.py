@@ -1,7 +1,6 @@
 """Worked cases of the planning rules on small made-up versions, projects and people."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from planwright.operators import planning
 from planwright.operators.conform import build_cube
@@ -201,7 +200,6 @@ def test_version_ancestors_walk_the_chain(spark):
     pairs = {(r["version"], r["ancestor"]): r["depth"] for r in
              planning.version_ancestors(B.versions(spark, CHAIN)).collect()}
     assert pairs == {("V06", "V05"): 1, ("V07", "V06"): 1, ("V07", "V05"): 2, ("S06", "V05"): 1}
-    assert F is not None
 
 
 def test_allocation_on_the_largest_tables(spark, data_root):

@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from planwright.operators.ranking import rank_rows, top_rows
@@ -56,4 +55,3 @@ def test_active_resources_exact(spark):
              "T&M Days Produced", "3"), ("2025-03", "V", "P", "O2", "R5", "T&M Days Produced", "2")]
     out = {(r["org"], r["year"]): r["active"] for r in active_resources(build_cube(B.cells(spark, rows))).collect()}
     assert out == {("O", "2025"): 120, ("O2", "2025"): 1}
-    assert pytest is not None
