@@ -135,8 +135,11 @@ def orphan_members(cells: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_cells(cells: DataFrame) -> DataFrame:
-    """Cells exported more than once: exact repeats versus conflicting values."""
-    out = cells.groupBy(*COORDINATES).agg(
+    """Cells exported more than once: exact repeats versus conflicting values.
+
+    Only rows whose coordinates repeat (found by a hash count) are grouped exactly.
+    """
+    out = rows_of_repeated_keys(cells, COORDINATES).groupBy(*COORDINATES).agg(
         F.count(F.lit(1)).alias("rows"),
         _distinct_count_with_null(F.col("value_text")).alias("distinct_values"),
         F.max(parse_number("value_text")).alias("max_value"),
@@ -148,19 +151,35 @@ def duplicate_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_repeated_keys(df: DataFrame, keys) -> DataFrame:
+    """Rows whose `keys` tuple occurs more than once (a superset, made exact by the caller).
+
+    Each row is first reduced to a 64-bit hash of its keys and the hashes are counted:
+    one long per row crosses the shuffle instead of the key columns, and a hot key
+    collapses map-side. Hash collisions only add candidates, which the exact grouping
+    that follows removes.
+    """
+    tagged = df.withColumn("_h", F.xxhash64(*keys))
+    hot = tagged.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(
+        F.col("_h").alias("_hot")
+    )
+    return tagged.join(checked_broadcast(hot), F.col("_h") == F.col("_hot"), "left_semi").drop("_h")
+
+
 def classify_raw_cells(cells: DataFrame, dims: dict[str, DataFrame], placeholder: str = "~") -> DataFrame:
     """Every raw cell with `reason`, the first check it fails, or NULL when it passes.
 
-    One aggregate over the six coordinates finds the cells exported more than once
-    and whether their values conflict (min differs from max, or NULL beside values;
-    both partial aggregates). Only the rows of those cells, usually few, are grouped
-    again on all seven columns to tell which copy passes (the smallest row id). The
-    two small results are stored, counted and broadcast back to the rows, so the raw
-    rows are never shuffled for the joins and a group of copies holding a large share
-    of all rows is reduced map-side instead of landing in one task.
+    Cells exported more than once are found from a hash count of the six
+    coordinates; only their rows, usually few, are grouped exactly, once on the
+    coordinates (do the values conflict: min differs from max, or NULL beside
+    values) and once on all seven columns (which copy passes: the smallest row id).
+    The two small results are stored, counted and broadcast back to the rows, so the
+    raw rows are never shuffled on their key columns and a group of copies holding a
+    large share of all rows is reduced map-side instead of landing in one task.
     """
     ided = cells.withColumn("_id", F.monotonically_increasing_id())
-    multi = ided.groupBy(*COORDINATES).agg(
+    repeated = rows_of_repeated_keys(ided, COORDINATES)
+    multi = repeated.groupBy(*COORDINATES).agg(
         F.count(F.lit(1)).alias("_n"),
         (
             (F.min("value_text") != F.max("value_text"))
@@ -169,7 +188,6 @@ def classify_raw_cells(cells: DataFrame, dims: dict[str, DataFrame], placeholder
     ).filter(F.col("_n") > 1).select(*[F.col(c).alias(f"_k_{c}") for c in COORDINATES], "_conflict")
     multi_b = checked_broadcast(multi)
     same_cell = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in COORDINATES])
-    repeated = ided.join(multi_b, same_cell, "left_semi")
     copies = repeated.groupBy(*RAW_CELL_COLUMNS).agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_copies")
     ).filter(F.col("_copies") > 1).select(*[F.col(c).alias(f"_c_{c}") for c in RAW_CELL_COLUMNS], "_first")
