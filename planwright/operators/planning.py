@@ -615,3 +615,29 @@ def compare_versions(pivot: DataFrame, version_dim: DataFrame, column: str = "t_
         F.max("value").alias("value"), F.max("previous_value").alias("previous_value")
     )
     return both.withColumn("revision", _z(F.col("value")) - _z(F.col("previous_value")))
+
+
+def compare_versions_from_cells(cube: DataFrame, version_dim: DataFrame, measure: str) -> DataFrame:
+    """`compare_versions` of one measure computed straight from the monthly cells.
+
+    Each monthly cell is emitted as the current side of its version and as the
+    previous side of every version that follows it (a broadcast of the bounded
+    version links), then a single aggregation keyed by version and cell gives both
+    values; a key exists when any monthly cell exists, as in the pivot. One shuffle
+    instead of the pivot's plus the matching one.
+    """
+    links = version_dim.filter(F.col("previous_version").isNotNull() & (F.col("previous_version") != "")).select(
+        F.col("child_member").alias("_v"), F.col("previous_version").alias("_p")
+    ).distinct()
+    roles = links.select(F.col("_v").alias("_src"), "_v", "_p", F.lit(True).alias("_cur")).unionByName(
+        links.select(F.col("_p").alias("_src"), "_v", "_p", F.lit(False).alias("_cur"))
+    )
+    cells = cube.filter(is_month("period"))
+    keyed = cells.join(F.broadcast(roles), cells["version"] == F.col("_src"))
+    value = F.when(F.col("measure") == measure, F.col("value_num"))
+    keys = ["period", "project", "org", "resource"]
+    both = keyed.groupBy(F.col("_v").alias("version"), F.col("_p").alias("previous_version"), *keys).agg(
+        F.max(F.when(F.col("_cur"), value)).alias("value"),
+        F.max(F.when(~F.col("_cur"), value)).alias("previous_value"),
+    )
+    return both.withColumn("revision", _z(F.col("value")) - _z(F.col("previous_value")))

@@ -203,7 +203,7 @@ def current_version(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF
 
 def compare_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each version's monthly T&M revenue beside its predecessor's, with the revision."""
-    return planning.compare_versions(_pivot(spark, source_dir), _dim(spark, source_dir, "version"))
+    return planning.compare_versions_from_cells(cube(spark, source_dir), _dim(spark, source_dir, "version"), REVENUE)
 
 
 # ---------------------------------------------------------------- slices and totals
@@ -515,7 +515,7 @@ def unit_ytd_production(spark: SparkSession, source_dir: str, version: str = CUR
 def forecast_revision_report(spark: SparkSession, source_dir: str, version: str = CURRENT, year: str = "2025") -> DataFrame:
     """Per client: this year's revenue in the current and the previous version, and the move."""
     vdim = _dim(spark, source_dir, "version")
-    compared = planning.compare_versions(_pivot(spark, source_dir), vdim)
+    compared = planning.compare_versions_from_cells(cube(spark, source_dir), vdim, REVENUE)
     rows = compared.filter((F.col("version") == version) & F.col("period").startswith(year))
     # one row per project before the client lookup, however many cells a project has
     per_project = rows.groupBy("project").agg(F.sum("value").alias("_cur"), F.sum("previous_value").alias("_prev"))
