@@ -431,6 +431,11 @@ def duplicate_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_cells(read_cells(spark, source_dir))
 
 
+def stored_total_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored year and month-to-date totals against the sum of their months, additive measures only."""
+    return quality.stored_total_drift(cube(spark, source_dir), DEFAULT_SPEC.non_additive)
+
+
 def extract_base_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cells with a real non-zero value whose six coordinates are all base members."""
     from planwright.operators.extract import base_cells

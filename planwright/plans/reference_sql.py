@@ -75,6 +75,7 @@ SQL_FILES: dict[str, str] = {
     "refresh_version_partition": "version_partition_keys.sql",
     "validate_raw_cells": "quarantined_cells.sql",
     "allocate_to_children": "sub_project_allocation.sql",
+    "stored_total_drift": "stored_totals_against_months.sql",
 }
 
 

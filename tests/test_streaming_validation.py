@@ -49,3 +49,20 @@ def test_validation_reasons(spark):
         ("", "3", "null_coordinate"), ("2025-02", " 12.5 ", "conflicting_cell"), ("2025-02", "12,50", "bad_value"),
         ("2025-03", "", "bad_value"), ("2025-01", "1", "unknown_member"), ("2025-03", "0", "zero_value"),
     ])
+
+
+def test_stored_total_drift(spark):
+    from planwright.operators.conform import build_cube
+    from planwright.operators.quality import stored_total_drift
+
+    def cell(period, measure, value):
+        return (period, "V", "P", "O", "R", measure, value)
+
+    rows = [cell("2025-01", "T&M Revenue", "10"), cell("2025-01", "T&M Revenue", "12"),  # repeated month: largest
+            cell("2025-03", "T&M Revenue", "20"), cell("2025", "T&M Revenue", "40"),
+            cell("2025-02_YTD", "T&M Revenue", "12"), cell("2025-03_YTD", "T&M Revenue", "30"),
+            cell("2025", "Day Rate Annual", "500"), cell("2024", "T&M Revenue", "7")]
+    out = {r["period"]: (r["stored"], r["computed"], r["months"], r["drift"]) for r in
+           stored_total_drift(build_cube(B.cells(spark, rows)), ("Day Rate Annual",)).collect()}
+    assert out == {"2025": (40.0, 32.0, 2, 8.0), "2025-02_YTD": (12.0, 12.0, 1, 0.0),
+                   "2025-03_YTD": (30.0, 32.0, 2, -2.0), "2024": (7.0, None, 0, None)}
