@@ -641,3 +641,34 @@ def compare_versions_from_cells(cube: DataFrame, version_dim: DataFrame, measure
         F.max(F.when(~F.col("_cur"), value)).alias("previous_value"),
     )
     return both.withColumn("revision", _z(F.col("value")) - _z(F.col("previous_value")))
+
+
+def version_revision_by_unit(wide: DataFrame, version_dim: DataFrame) -> DataFrame:
+    """Per version, org unit and month: revenue and adjusted days beside the predecessor's, with changes.
+
+    The monthly table is summed per version, org and month first (map-side), then each
+    sum is emitted for its own version and for every version that follows it, and
+    one aggregation lines the two sides up with NULL keys equal.
+    """
+    links = version_dim.filter(F.col("previous_version").isNotNull() & (F.col("previous_version") != "")).select(
+        F.col("child_member").alias("_v"), F.col("previous_version").alias("_p")
+    ).distinct()
+    roles = links.select(F.col("_v").alias("_src"), "_v", "_p", F.lit(True).alias("_cur")).unionByName(
+        links.select(F.col("_p").alias("_src"), "_v", "_p", F.lit(False).alias("_cur"))
+    )
+    sums = wide.groupBy("version", "org", "period").agg(
+        F.sum("t_m_revenue").alias("_rev"), F.sum("adjusted_days").alias("_days")
+    )
+    keyed = sums.join(F.broadcast(roles), sums["version"] == F.col("_src"))
+    out = keyed.groupBy(F.col("_v").alias("version"), F.col("_p").alias("previous_version"), "org", "period").agg(
+        F.max(F.when(F.col("_cur"), F.col("_rev"))).alias("revenue"),
+        F.max(F.when(~F.col("_cur"), F.col("_rev"))).alias("previous_revenue"),
+        F.max(F.when(F.col("_cur"), F.col("_days"))).alias("adjusted_days"),
+        F.max(F.when(~F.col("_cur"), F.col("_days"))).alias("previous_adjusted_days"),
+    )
+    return out.select(
+        "version", "previous_version", "org", "period", "revenue", "previous_revenue",
+        (_z(F.col("revenue")) - _z(F.col("previous_revenue"))).alias("revenue_change"),
+        "adjusted_days", "previous_adjusted_days",
+        (_z(F.col("adjusted_days")) - _z(F.col("previous_adjusted_days"))).alias("adjusted_days_change"),
+    )

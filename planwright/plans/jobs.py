@@ -431,6 +431,11 @@ def duplicate_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_cells(read_cells(spark, source_dir))
 
 
+def version_revision_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and adjusted days per org unit, each version beside its predecessor."""
+    return planning.version_revision_by_unit(_wide(spark, source_dir), _dim(spark, source_dir, "version"))
+
+
 def stored_total_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored year and month-to-date totals against the sum of their months, additive measures only."""
     return quality.stored_total_drift(cube(spark, source_dir), DEFAULT_SPEC.non_additive)

@@ -76,6 +76,7 @@ SQL_FILES: dict[str, str] = {
     "validate_raw_cells": "quarantined_cells.sql",
     "allocate_to_children": "sub_project_allocation.sql",
     "stored_total_drift": "stored_totals_against_months.sql",
+    "version_revision_by_unit": "unit_revision_between_versions.sql",
 }
 
 
