@@ -77,6 +77,8 @@ SQL_FILES: dict[str, str] = {
     "allocate_to_children": "sub_project_allocation.sql",
     "stored_total_drift": "stored_totals_against_months.sql",
     "version_revision_by_unit": "unit_revision_between_versions.sql",
+    "hierarchy_closure": "dimension_closure.sql",
+    "hierarchy_cycles": "dimension_cycles.sql",
 }
 
 
