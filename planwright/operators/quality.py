@@ -316,3 +316,26 @@ def stored_total_drift(cube: DataFrame, non_additive: tuple[str, ...]) -> DataFr
         "version", "project", "org", "resource", "measure", F.col("_node").alias("period"), "stored", "computed",
         "months", (F.col("stored") - F.col("computed")).alias("drift"),
     )
+
+
+def leaf_fact_coverage(cube: DataFrame, dims: dict[str, DataFrame], version: str) -> DataFrame:
+    """Per dimension: leaves, leaves with at least one cell in `version`, and leaves without.
+
+    One scan turns each cell of the version into its six (axis, member) pairs, which
+    are made distinct (map-side first) and matched to the leaves of every dimension.
+    """
+    from planwright.operators.hierarchy import leaves_of
+
+    cells = cube.filter(F.col("version") == version)
+    axes = list(dims)
+    pairs = F.explode(F.array(*[F.struct(F.lit(a).alias("dimension"), F.col(a).alias("member")) for a in axes]))
+    used = cells.select(pairs.alias("_p")).select("_p.dimension", "_p.member").distinct().withColumn("_used", F.lit(True))
+    leaves = reduce(DataFrame.unionByName, [
+        leaves_of(df).select(F.lit(name).alias("dimension"), "member") for name, df in dims.items()
+    ])
+    marked = leaves.join(used, ["dimension", "member"], "left")
+    return marked.groupBy("dimension").agg(
+        F.count(F.lit(1)).alias("leaves"),
+        F.count_if(F.col("_used").isNotNull()).alias("with_facts"),
+        F.count_if(F.col("_used").isNull()).alias("without_facts"),
+    )

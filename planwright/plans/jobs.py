@@ -436,6 +436,11 @@ def version_revision_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.version_revision_by_unit(_wide(spark, source_dir), _dim(spark, source_dir, "version"))
 
 
+def leaf_fact_coverage(spark: SparkSession, source_dir: str, version: str = CURRENT) -> DataFrame:
+    """Per dimension, leaves with and without cells in the version, to spot dead members and missing bookings."""
+    return quality.leaf_fact_coverage(cube(spark, source_dir), _raw_dims(spark, source_dir), version)
+
+
 def stored_total_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored year and month-to-date totals against the sum of their months, additive measures only."""
     return quality.stored_total_drift(cube(spark, source_dir), DEFAULT_SPEC.non_additive)

@@ -79,6 +79,7 @@ SQL_FILES: dict[str, str] = {
     "version_revision_by_unit": "unit_revision_between_versions.sql",
     "hierarchy_closure": "dimension_closure.sql",
     "hierarchy_cycles": "dimension_cycles.sql",
+    "leaf_fact_coverage": "leaves_with_and_without_cells.sql",
 }
 
 
