@@ -126,7 +126,8 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
         grown = cut_lineage(grown)
         if grown.isEmpty():
             return seen
-        seen = cut_lineage(seen.unionByName(grown))
+        # a union of checkpointed levels: its lineage stays one step deep per level
+        seen = seen.unionByName(grown)
         delta = grown
 
 
@@ -155,7 +156,8 @@ def descendants(spark: SparkSession, edges: DataFrame, root: str) -> DataFrame:
         nxt = cut_lineage(nxt)
         if nxt.isEmpty():
             return seen
-        seen = cut_lineage(seen.unionByName(nxt))
+        # a union of checkpointed levels: its lineage stays one step deep per level
+        seen = seen.unionByName(nxt)
         frontier = nxt
 
 
