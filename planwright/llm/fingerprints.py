@@ -61,7 +61,8 @@ def _densified(bins: Column) -> Column:
             F.filter(bins, _filled),
             lambda v: F.struct(F.xxhash64(b, F.shiftrightunsigned(v, BIN_SHIFT)).alias("order"), v.alias("value")),
         )
-        return F.coalesce(*probes, F.array_min(ranked)["value"])
+        # mixed with the bin, so that the borrowers of one hash store different bits of it
+        return F.xxhash64(F.coalesce(*probes, F.array_min(ranked)["value"]), b)
 
     return F.transform(bins, lambda v, b: F.when(_filled(v), v).otherwise(borrow(b)))
 
