@@ -126,22 +126,21 @@ class Judge(dict):
     def __init__(self, model: LanguageModel):
         super().__init__(model.words)
         self.model = model
-        self.scores = model.word_scores
-        self.fresh: list[np.ndarray] = []
+        self.scores = np.concatenate([model.word_scores, np.zeros((CACHED_WORDS, len(model.languages)))])
 
     def __missing__(self, word: str) -> int:
-        self[word] = row = self.scores.shape[0] + len(self.fresh)
-        self.fresh.append(self._by_grams(word))
+        self[word] = row = len(self)
+        if row == self.scores.shape[0]:
+            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+        self.scores[row] = self._by_grams(word)
         return row
 
     def _by_grams(self, word: str) -> np.ndarray:
         """The mean score of the longest n-grams of the word that the model knows."""
         marked, known = f" {word} ", self.model.grams
         for size in range(LONGEST_GRAM, 0, -1):
-            rows = [
-                known[marked[i : i + size]] for i in range(len(marked) - size + 1) if marked[i : i + size] in known
-            ]
-            rows = [r for r in rows if r != known.get(" ")]
+            grams = (marked[i : i + size] for i in range(len(marked) - size + 1))
+            rows = [known[gram] for gram in grams if gram in known and gram != " "]
             if rows:
                 return self.model.gram_scores[rows].mean(axis=0)
         return np.zeros(len(self.model.languages))
@@ -151,14 +150,12 @@ class Judge(dict):
         if not self.model.languages or not any(c.isalpha() for w in words for c in w):
             return "und", 0.0
         rows = [*map(self.__getitem__, words)]
-        if self.fresh:
-            self.scores = np.concatenate([self.scores, np.array(self.fresh)])
-            self.fresh = []
         mean = self.scores[rows].mean(axis=0)
         odds = np.exp((mean - mean.max()) * min(len(words), EVIDENCE_WORDS))
         best = int(mean.argmax())
-        if len(self) > len(self.model.words) + CACHED_WORDS:
-            self.__init__(self.model)
+        if len(self) >= len(self.model.words) + CACHED_WORDS:
+            self.clear()
+            self.update(self.model.words)
         return self.model.languages[best], float(odds[best] / odds.sum())
 
 
@@ -178,4 +175,5 @@ def language_column(text: Column, model: LanguageModel) -> Column:
                 [pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"]
             )
 
-    return F.arrow_udf(predict, "struct<lang: string, score: double>")(text)
+    # a filter on a deterministic function would make Spark call it twice for every text
+    return F.arrow_udf(predict, "struct<lang: string, score: double>").asNondeterministic()(text)
