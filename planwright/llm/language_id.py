@@ -32,7 +32,9 @@ class LanguageModel:
 
 def _log_frequencies(counts: dict[str, np.ndarray], languages: int) -> tuple[dict[str, int], np.ndarray]:
     """Smoothed log frequency per language, relative to the mean over the languages."""
-    table = np.array([*counts.values()], np.float64).reshape(-1, languages) + 0.5
+    if not counts:
+        return {}, np.zeros((0, languages))
+    table = np.array([*counts.values()], np.float64) + 0.5
     logs = np.log(table / table.sum(axis=0))
     return dict(zip(counts, range(len(counts)))), logs - logs.mean(axis=1, keepdims=True)
 
