@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planwright.functions.values import parse_number
-from planwright.session import lookup_side
 from planwright.spec import CELL_RENAMES, DEFAULT_SPEC, CubeSpec
 
 EDGE_RENAMES = {"parent_member": "parent", "child_member": "child", "edge_weight": "weight"}
@@ -41,7 +40,7 @@ def distinct_parents(edges: DataFrame, parent: str = "parent_member") -> DataFra
 
 def classify_nodes(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
     """Add `type`: 'C' when the child hangs something below it, else 'N'. Every edge is kept."""
-    parents = lookup_side(distinct_parents(edges, parent).withColumn("_has_children", F.lit(True)))
+    parents = distinct_parents(edges, parent).withColumn("_has_children", F.lit(True))
     return (
         edges.join(parents, edges[child] == parents["member"], "left")
         .withColumn("type", F.when(F.col("_has_children"), F.lit("C")).otherwise(F.lit("N")))

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planwright.operators.hierarchy import leaves_of
-from planwright.session import lookup_side
 
 
 def base_cells(cube: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -19,40 +16,29 @@ def base_cells(cube: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """
     out = cube.filter(F.col("value_num").isNotNull() & (F.col("value_num") != 0))
     for axis, edges in dims.items():
-        leaves = lookup_side(leaves_of(edges).withColumnRenamed("member", f"_{axis}_leaf"))
+        leaves = leaves_of(edges).withColumnRenamed("member", f"_{axis}_leaf")
         out = out.join(leaves, out[axis] == leaves[f"_{axis}_leaf"], "left_semi")
     return out
 
 
 def levels_to_edges(levels: DataFrame, level_columns: list[str], attributes: list[str] | None = None,
-                    weight: str = "1.0") -> DataFrame:
+                    weight_column: str | None = None) -> DataFrame:
     """Flatten a level-form hierarchy (one column per level, top first) into distinct edges.
 
-    Each pair of adjacent non-empty levels gives a (parent, child) edge and the top
-    level gets a root edge from ''. `attributes` are carried on the edge that ends at
-    a row's deepest level, as the leaf's attributes.
+    The parent of a member is the nearest filled level above it, or '' at the top. A
+    row's weight and `attributes` belong to the edge that ends at its deepest level. An
+    edge that no row ends at has weight 1.0 and empty attributes.
     """
     attributes = attributes or []
-    cols = [F.col(c) for c in level_columns]
-    pairs = [
-        F.struct(
-            (F.lit("") if i == 0 else cols[i - 1]).alias("parent_member"),
-            cols[i].alias("child_member"),
-            F.lit(i).alias("_level"),
-        )
-        for i in range(len(level_columns))
-    ]
-    deepest = reduce(
-        lambda acc, i: F.when(cols[i].isNotNull() & (cols[i] != ""), F.lit(i)).otherwise(acc),
-        range(len(level_columns)),
-        F.lit(-1),
+    filled = F.filter(F.array(*level_columns), lambda m: m.isNotNull() & (m != ""))
+    weight = F.col(weight_column) if weight_column else F.lit("1.0")
+    rows = levels.select(filled.alias("_path"), weight.alias("edge_weight"), *attributes).filter(F.size("_path") > 0)
+    last = F.element_at("_path", -1).alias("child_member")
+    above = F.when(F.size("_path") > 1, F.element_at("_path", -2)).otherwise(F.lit("")).alias("parent_member")
+    ended = rows.select(above, last, "edge_weight", *attributes).distinct()
+    pairs = F.transform(
+        F.slice("_path", F.lit(1), F.size("_path") - 1),
+        lambda m, i: F.struct(F.when(i > 0, F.get("_path", i - 1)).otherwise(F.lit("")).alias("parent_member"), m.alias("child_member")),
     )
-    exploded = levels.select(
-        F.explode(F.array(*pairs)).alias("_e"), deepest.alias("_deepest"), *[F.col(a) for a in attributes]
-    ).filter(F.col("_e.child_member").isNotNull() & (F.col("_e.child_member") != ""))
-    return exploded.select(
-        "_e.parent_member",
-        "_e.child_member",
-        F.lit(weight).alias("edge_weight"),
-        *[F.when(F.col("_e._level") == F.col("_deepest"), F.col(a)).otherwise(F.lit("")).alias(a) for a in attributes],
-    ).distinct()
+    upper = rows.select(F.inline(pairs)).distinct().join(ended, ["parent_member", "child_member"], "left_anti")
+    return ended.unionByName(upper.select("*", F.lit("1.0").alias("edge_weight"), *[F.lit("").alias(a) for a in attributes]))

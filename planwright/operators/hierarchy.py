@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planwright.session import cut_lineage, lookup_side
+from planwright.session import cut_lineage
 
 
 class HierarchyCycleError(ValueError):
@@ -52,7 +52,7 @@ def _single(edges: DataFrame) -> DataFrame:
     return edges if "dimension" in edges.columns else edges.withColumn("dimension", F.lit(""))
 
 
-def closure(edges: DataFrame, max_levels: int = 10_000) -> DataFrame:
+def closure(edges: DataFrame) -> DataFrame:
     """Ancestor-descendant pairs with fewest edges, number of paths and summed path weight.
 
     `edges` comes from `edge_table` or `tagged_edges`. Level k holds, per (ancestor,
@@ -62,9 +62,7 @@ def closure(edges: DataFrame, max_levels: int = 10_000) -> DataFrame:
     e = _single(edges)
     # A self-edge (a family and a label sharing one name) is its own one-edge pair
     # and is never extended; any longer loop is a cycle.
-    step = lookup_side(
-        e.filter(F.col("parent") != F.col("child")).select("dimension", "parent", "child", "weight")
-    )
+    step = e.filter(F.col("parent") != F.col("child")).select("dimension", "parent", "child", "weight")
     level = e.groupBy("dimension", F.col("parent").alias("ancestor"), F.col("child").alias("member")).agg(
         F.count(F.lit(1)).alias("paths"), F.sum("weight").alias("weight")
     )
@@ -81,8 +79,6 @@ def closure(edges: DataFrame, max_levels: int = 10_000) -> DataFrame:
             break
         if stats["looped"] is not None:
             raise HierarchyCycleError(f"cycle in dimension {stats['looped'] or 'edges'}")
-        if depth > max_levels:
-            raise HierarchyCycleError("hierarchy deeper than max_levels")
         levels.append(level)
         level = level.filter((F.col("ancestor") != F.col("member")) | F.lit(depth > 1))
         level = (
@@ -113,13 +109,13 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     before, so it ends on cyclic graphs too.
     """
     e = _single(edges).select("dimension", "parent", "child").distinct()
-    step = lookup_side(e)
+    step = e.select("dimension", F.col("parent").alias("member"), F.col("child").alias("below"))
     seen = cut_lineage(e.select("dimension", F.col("parent").alias("ancestor"), F.col("child").alias("member")))
     delta = seen
     while True:
         grown = (
-            delta.join(step, (delta["dimension"] == step["dimension"]) & (delta["member"] == step["parent"]))
-            .select(delta["dimension"], delta["ancestor"], step["child"].alias("member"))
+            delta.join(step, ["dimension", "member"])
+            .select("dimension", "ancestor", F.col("below").alias("member"))
             .distinct()
             .join(seen, ["dimension", "ancestor", "member"], "left_anti")
         )
@@ -132,15 +128,27 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
 
 
 def cycle_members(edges: DataFrame) -> DataFrame:
-    """Members that can reach themselves by following edges downward."""
-    pairs = reachable_pairs(edges)
+    """Members that can reach themselves by following edges downward.
+
+    Edges at the top and the bottom of the hierarchy are taken away until only cycles
+    and the paths between them remain, so an acyclic hierarchy is never expanded.
+    """
+    left = cut_lineage(_single(edges).select("dimension", "parent", "child").distinct())
+    before, size = None, left.count()
+    while size != before:
+        parents = left.select("dimension", F.col("parent").alias("child"))
+        children = left.select("dimension", F.col("child").alias("parent"))
+        inner = left.join(parents, ["dimension", "child"], "left_semi").join(children, ["dimension", "parent"], "left_semi")
+        left = cut_lineage(inner)
+        before, size = size, left.count()
+    pairs = reachable_pairs(left)
     return pairs.filter(F.col("ancestor") == F.col("member")).select("dimension", "member").distinct()
 
 
 def descendants(spark: SparkSession, edges: DataFrame, root: str) -> DataFrame:
     """The root and every member below it, with the length of the shortest path from the root."""
     e = edges.select("parent", "child").distinct()
-    step = lookup_side(e)
+    step = e
     seen = spark.createDataFrame([(root, 0)], "member string, depth int")
     frontier = seen
     depth = 0
@@ -169,7 +177,7 @@ def leaves_of(raw_edges: DataFrame) -> DataFrame:
         .distinct()
     )
     return raw_edges.select(F.col("child_member").alias("member")).distinct().join(
-        lookup_side(parents), "member", "left_anti"
+        parents, "member", "left_anti"
     )
 
 
@@ -181,7 +189,7 @@ def leaf_closure(raw_edges: DataFrame, weighted: bool = False, include_self: boo
     """
     pairs = closure(edge_table(raw_edges)).drop("dimension")
     leaves = leaves_of(raw_edges)
-    below = pairs.join(lookup_side(leaves), pairs["member"] == leaves["member"], "left_semi").select(
+    below = pairs.join(leaves, pairs["member"] == leaves["member"], "left_semi").select(
         F.col("ancestor").alias("node"),
         F.col("member").alias("leaf"),
         (F.col("weight") if weighted else F.lit(1.0)).alias("w"),
@@ -201,7 +209,7 @@ def rollup(cells: DataFrame, axis: str, node_leaf: DataFrame, by: list[str], val
     once per (node, leaf) pair, times `w` when weighted.
     """
     per_leaf = cells.groupBy(F.col(axis).alias("_leaf"), *by).agg(F.sum(value).alias("_v"))
-    links = lookup_side(node_leaf)
+    links = node_leaf
     joined = per_leaf.join(links, per_leaf["_leaf"] == links["leaf"])
     contrib = F.col("_v") * F.col("w") if weighted else F.col("_v")
     return joined.groupBy("node", *by).agg(F.sum(contrib).alias("value"))
@@ -215,7 +223,7 @@ def subtree_leaves(spark: SparkSession, raw_edges: DataFrame, root: str) -> Data
 
 def subtree_cells(spark: SparkSession, cube: DataFrame, raw_edges: DataFrame, axis: str, root: str) -> DataFrame:
     """Cells whose member on `axis` is a leaf under `root`, each cell once however many paths lead there."""
-    leaves = lookup_side(subtree_leaves(spark, raw_edges, root).withColumnRenamed("member", "_leaf"))
+    leaves = subtree_leaves(spark, raw_edges, root).withColumnRenamed("member", "_leaf")
     return cube.join(leaves, cube[axis] == leaves["_leaf"], "left_semi")
 
 

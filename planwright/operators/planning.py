@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planwright.functions.values import add_months_key, is_month, month_key, month_of, year_of
-from planwright.session import cut_lineage, lookup_side
+from planwright.session import cut_lineage
 from planwright.spec import CELL, DEFAULT_SPEC, CubeSpec
 
 
@@ -43,7 +43,7 @@ def production_versions(version_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -
     )
 
 
-def version_ancestors(version_dim: DataFrame, max_rounds: int = 64) -> DataFrame:
+def version_ancestors(version_dim: DataFrame) -> DataFrame:
     """(version, ancestor, depth) for every version reached by walking `previous_version`.
 
     Pointer doubling: each round joins the pairs with themselves, so a chain of n
@@ -58,7 +58,7 @@ def version_ancestors(version_dim: DataFrame, max_rounds: int = 64) -> DataFrame
     )
     pairs = cut_lineage(step)
     size = pairs.count()
-    for _ in range(max_rounds):
+    while True:
         a, b = pairs.alias("a"), pairs.alias("b")
         longer = a.join(b, F.col("a.ancestor") == F.col("b.version")).select(
             F.col("a.version"), F.col("b.ancestor"), (F.col("a.depth") + F.col("b.depth")).alias("depth")
@@ -69,9 +69,8 @@ def version_ancestors(version_dim: DataFrame, max_rounds: int = 64) -> DataFrame
         new_size = grown.count()
         pairs = grown
         if new_size == size:
-            break
+            return pairs
         size = new_size
-    return pairs
 
 
 def version_chain(cube: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
@@ -217,7 +216,7 @@ def allocate_to_children(cube: DataFrame, project_dim: DataFrame, version_dim: D
     """
     projects = project_dim.filter(F.col("is_project") == "1").select(F.col("child_member").alias("parent_project")).distinct()
     sub_edges = project_dim.join(
-        lookup_side(projects), project_dim["parent_member"] == projects["parent_project"], "left_semi"
+        projects, project_dim["parent_member"] == projects["parent_project"], "left_semi"
     )
     children = sub_edges.groupBy(F.col("parent_member").alias("_kid_parent"), F.col("child_member").alias("child")).agg(
         F.max(F.col("end_date") == "").alias("_open"),
@@ -227,9 +226,9 @@ def allocate_to_children(cube: DataFrame, project_dim: DataFrame, version_dim: D
     vals = monthly_values(cube, {spec.fixed_remaining: "value"}).filter("has_value").drop("has_value")
     prod = F.broadcast(production_versions(version_dim, spec).withColumnRenamed("current_month", "_c"))
     facts = vals.join(prod, "version").join(
-        lookup_side(parents), vals["project"] == parents["parent_project"], "left_semi"
+        parents, vals["project"] == parents["parent_project"], "left_semi"
     )
-    kids = lookup_side(children)
+    kids = children
     joined = facts.join(
         kids,
         (facts["project"] == kids["_kid_parent"])
@@ -381,7 +380,7 @@ def fixed_price_projects(project_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC)
 
 def overflow_days(cube: DataFrame, project_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
     """Produced days of a fixed-price project month that no named person booked."""
-    fixed = lookup_side(fixed_price_projects(project_dim, spec))
+    fixed = fixed_price_projects(project_dim, spec)
     cells = cube.join(fixed, cube["project"] == fixed["_fixed_project"], "left_semi")
     vals = monthly_values(cells, {spec.total_days: "_produced", spec.booked_days: "_booked"})
     named = F.col("resource") != spec.overflow
@@ -406,7 +405,7 @@ def overflow_production(cube: DataFrame, wide: DataFrame, project_dim: DataFrame
     a reconciliation needs no second pass.
     """
     keys = ["version", "project", "org", "period"]
-    fixed = lookup_side(fixed_price_projects(project_dim, spec))
+    fixed = fixed_price_projects(project_dim, spec)
     cells = cube.join(fixed, cube["project"] == fixed["_fixed_project"], "left_semi")
     totals = monthly_values(cells, {spec.total_production: "_total"}).select(
         *keys, F.col("_total"), _null().alias("_named"), _null().alias("_stored"),
@@ -519,7 +518,7 @@ def production_potential(used: DataFrame, present: DataFrame, period_dim: DataFr
     max(0, working days - used days) x rate x presence; NULL when any factor is missing.
     """
     capacity = F.broadcast(month_capacity(period_dim))
-    rate = lookup_side(title_day_rates(resource_dim, rates, currency))
+    rate = title_day_rates(resource_dim, rates, currency)
     rows = used.join(capacity, "period", "left").join(rate, "resource", "left").join(present, ["resource", "period"], "left")
     missing = F.col("working").isNull() | F.col("rate").isNull() | F.col("presence").isNull()
     idle = F.greatest(F.lit(0.0), F.col("working") - F.col("days_and_absences"))
@@ -531,7 +530,7 @@ def production_potential(used: DataFrame, present: DataFrame, period_dim: DataFr
 
 def capacity_bench(potential: DataFrame, resource_dim: DataFrame) -> DataFrame:
     """Unused capacity value and idle people per organisation unit and month."""
-    units = lookup_side(resource_dim.select(F.col("child_member").alias("resource"), "org_unit").distinct())
+    units = resource_dim.select(F.col("child_member").alias("resource"), "org_unit").distinct()
     rows = potential.join(units, "resource")
     return rows.groupBy("org_unit", "period").agg(
         F.sum("potential").alias("potential"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planwright.functions.values import parse_number, period_grain
-from planwright.session import checked_broadcast, lookup_side
+from planwright.session import cut_lineage
 from planwright.spec import AXIS_RAW_COLUMN, DIMENSION_MODELS, RAW_CELL_COLUMNS
 
 COORDINATES = RAW_CELL_COLUMNS[:6]
@@ -131,7 +131,7 @@ def orphan_members(cells: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     used = _coordinate_pairs(cells).filter(F.col("member").isNotNull()).groupBy("axis", "member").agg(
         F.count(F.lit(1)).alias("cells")
     )
-    return used.join(lookup_side(dimension_members(dims)), ["axis", "member"], "left_anti")
+    return used.join(dimension_members(dims), ["axis", "member"], "left_anti")
 
 
 def duplicate_cells(cells: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def rows_of_repeated_keys(df: DataFrame, keys) -> DataFrame:
     hot = tagged.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(
         F.col("_h").alias("_hot")
     )
-    return tagged.join(checked_broadcast(hot), F.col("_h") == F.col("_hot"), "left_semi").drop("_h")
+    return tagged.join(cut_lineage(hot), F.col("_h") == F.col("_hot"), "left_semi").drop("_h")
 
 
 def classify_raw_cells(cells: DataFrame, dims: dict[str, DataFrame], placeholder: str = "~") -> DataFrame:
@@ -173,12 +173,12 @@ def classify_raw_cells(cells: DataFrame, dims: dict[str, DataFrame], placeholder
     coordinates; only their rows, usually few, are grouped exactly, once on the
     coordinates (do the values conflict: min differs from max, or NULL beside
     values) and once on all seven columns (which copy passes: the smallest row id).
-    The two small results are stored, counted and broadcast back to the rows, so the
-    raw rows are never shuffled on their key columns and a group of copies holding a
-    large share of all rows is reduced map-side instead of landing in one task.
+    Those rows are stored once and both results are derived from them. A group of
+    copies holding a large share of all rows is reduced map-side, and Spark chooses the
+    joins back to the rows from measured sizes.
     """
     ided = cells.withColumn("_id", F.monotonically_increasing_id())
-    repeated = rows_of_repeated_keys(ided, COORDINATES)
+    repeated = cut_lineage(rows_of_repeated_keys(ided, COORDINATES))
     multi = repeated.groupBy(*COORDINATES).agg(
         F.count(F.lit(1)).alias("_n"),
         (
@@ -186,20 +186,18 @@ def classify_raw_cells(cells: DataFrame, dims: dict[str, DataFrame], placeholder
             | (F.max(F.col("value_text").isNull()) & F.max(F.col("value_text").isNotNull()))
         ).alias("_conflict"),
     ).filter(F.col("_n") > 1).select(*[F.col(c).alias(f"_k_{c}") for c in COORDINATES], "_conflict")
-    multi_b = checked_broadcast(multi)
     same_cell = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in COORDINATES])
     copies = repeated.groupBy(*RAW_CELL_COLUMNS).agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_copies")
     ).filter(F.col("_copies") > 1).select(*[F.col(c).alias(f"_c_{c}") for c in RAW_CELL_COLUMNS], "_first")
-    copies_b = checked_broadcast(copies)
     same_row = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in RAW_CELL_COLUMNS])
-    rows = ided.join(copies_b, same_row, "left").select(*RAW_CELL_COLUMNS, "_id", "_first")
-    rows = rows.join(multi_b, same_cell, "left").select(*RAW_CELL_COLUMNS, "_id", "_first", "_conflict")
+    rows = ided.join(copies, same_row, "left").select(*RAW_CELL_COLUMNS, "_id", "_first")
+    rows = rows.join(multi, same_cell, "left").select(*RAW_CELL_COLUMNS, "_id", "_first", "_conflict")
     known = []
     for name, df in dims.items():
         column = AXIS_RAW_COLUMN[name]
         flag = f"_known_{column}"
-        members = lookup_side(df.select(F.col("child_member").alias(flag + "_m")).distinct().withColumn(flag, F.lit(True)))
+        members = df.select(F.col("child_member").alias(flag + "_m")).distinct().withColumn(flag, F.lit(True))
         rows = rows.join(members, rows[column] == members[flag + "_m"], "left").drop(flag + "_m")
         known.append(F.coalesce(F.col(flag), F.lit(False)))
     num = parse_number("value_text")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from planwright.functions.values import is_month
 from planwright.operators.ranking import rank_rows
-from planwright.session import lookup_side
 from planwright.spec import DEFAULT_SPEC, CubeSpec
 
 
@@ -56,10 +55,14 @@ def slice_cube(cube: DataFrame, measure: str, version: str | Column, first_month
 def slice_current(cube: DataFrame, version_dim: DataFrame, as_of: dt.date, measure: str,
                   first_month: str | None = None, last_month: str | None = None,
                   spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
-    """The slice for the current version of `as_of`, chosen with a one-row broadcast join."""
-    chosen = F.broadcast(current_version(version_dim, as_of, spec).select(F.col("version").alias("_current")))
-    cells = slice_cube(cube, measure, None, first_month, last_month)
-    return cells.join(chosen, cells["version"] == chosen["_current"], "left_semi")
+    """The slice for the current version of `as_of`.
+
+    The version is looked up first, so that the scan of the cube can skip all others.
+    """
+    chosen = current_version(version_dim, as_of, spec).first()
+    if chosen is None:
+        return cube.limit(0)
+    return slice_cube(cube, measure, chosen["version"], first_month, last_month)
 
 
 def read_stored_total(cube: DataFrame, period: str, version: str, measure: str) -> DataFrame:
@@ -87,7 +90,7 @@ def exclude_members(cube: DataFrame, org_dim: DataFrame, spec: CubeSpec = DEFAUL
         .distinct()
     )
     kept = cube.filter(keep)
-    return kept.join(lookup_side(totals), kept["org"] == F.col("_org"), "left_anti")
+    return kept.join(totals, kept["org"] == F.col("_org"), "left_anti")
 
 
 def scenario_filter(cube: DataFrame, version_dim: DataFrame, kind: str) -> DataFrame:
@@ -114,7 +117,7 @@ def member_labels(dim: DataFrame, label: str, predicate: Column | None = None,
             .filter(F.col("_member").isNotNull() & (F.col("_member") != ""))
             .distinct()
         )
-        pairs = pairs.join(lookup_side(parents), "_member", "left_anti")
+        pairs = pairs.join(parents, "_member", "left_anti")
     return pairs
 
 
@@ -125,7 +128,7 @@ def total_by_label(cells: DataFrame, axis: str, labels: DataFrame) -> DataFrame:
     member however many cells a hot member holds.
     """
     per_member = cells.groupBy(F.col(axis).alias("_m")).agg(F.sum("value_num").alias("_v"))
-    lookup = lookup_side(labels)
+    lookup = labels
     joined = per_member.join(lookup, per_member["_m"] == lookup["_member"])
     return joined.groupBy("label").agg(F.sum("_v").alias("total"))
 

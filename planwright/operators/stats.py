@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planwright.functions.values import is_month, year_of
-from planwright.session import lookup_side
 from planwright.spec import DEFAULT_SPEC, CubeSpec
 
 
@@ -17,7 +16,7 @@ def rate_quantiles(values: DataFrame, resource_dim: DataFrame, accuracy: int = 1
     so a title holding most rows is no heavier than any other; its rank error is at
     most n / accuracy. A resource with two titles counts under both.
     """
-    titles = lookup_side(
+    titles = (
         resource_dim.filter(F.col("job_title").isNotNull() & (F.col("job_title") != ""))
         .select(F.col("child_member").alias("_resource"), "job_title")
         .distinct()

@@ -1,7 +1,7 @@
 """The monthly wide table: pivot, enrich with attributes, derive, accumulate year to date.
 
 Plan shape: one partial-then-final hash aggregate for the pivot (duplicates collapse
-map-side), broadcast joins to the bounded period and version lookups, a size-checked
+map-side), broadcast joins to the bounded period and version lookups, a planner-chosen
 join to the project lookup, and one window over the cell and year shared by all
 eight running sums.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from planwright.functions import derived as D
 from planwright.functions.values import is_month, month_of, year_of
-from planwright.session import lookup_side
 from planwright.spec import CELL, DEFAULT_SPEC, WIDE_KEYS, CubeSpec
 
 PROJECT_ATTRS = {
@@ -94,7 +93,7 @@ def join_project_attrs(rows: DataFrame, project_dim: DataFrame) -> DataFrame:
     The lookup grows with the data, so the planner's size threshold decides whether
     it is broadcast.
     """
-    projects = lookup_side(project_lookup(project_dim))
+    projects = project_lookup(project_dim)
     return rows.join(projects, rows["project"] == projects["_project"], "left").drop("_project")
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from planwright.functions.values import is_month
 from planwright.operators import conform, hierarchy, planning, quality, query, wide
 from planwright.operators.ranking import top_rows
-from planwright.session import lookup_side
-from planwright.sources import read_cells, read_dimension, read_table
+from planwright.session import tables_dir
+from planwright.sources import materialize, read_cells, read_dimension, read_materialized, read_table
 from planwright.spec import DEFAULT_SPEC, DIMENSION_TABLES, RAW_TABLES
 
 AS_OF = dt.date(2025, 6, 15)
@@ -62,33 +62,40 @@ def _wide(spark, source_dir):
 # ---------------------------------------------------------------- conform
 
 
+def _stored(built: DataFrame, name: str) -> DataFrame:
+    """Replace the stored table of that name in full, and return it as stored."""
+    spark = built.sparkSession
+    materialize(built, tables_dir(spark), name)
+    return read_materialized(spark, tables_dir(spark), name)
+
+
 def build_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tall cube: conformed coordinates, value text and parsed number."""
-    return cube(spark, source_dir)
+    return _stored(cube(spark, source_dir), "build_cube")
 
 
 def build_dim_period(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conform.build_dimension(_dim(spark, source_dir, "period"))
+    return _stored(conform.build_dimension(_dim(spark, source_dir, "period")), "build_dim_period")
 
 
 def build_dim_version(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conform.build_dimension(_dim(spark, source_dir, "version"))
+    return _stored(conform.build_dimension(_dim(spark, source_dir, "version")), "build_dim_version")
 
 
 def build_dim_project(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conform.build_dimension(_dim(spark, source_dir, "project"))
+    return _stored(conform.build_dimension(_dim(spark, source_dir, "project")), "build_dim_project")
 
 
 def build_dim_org(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conform.build_dimension(_dim(spark, source_dir, "org"))
+    return _stored(conform.build_dimension(_dim(spark, source_dir, "org")), "build_dim_org")
 
 
 def build_dim_resource(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conform.build_dimension(_dim(spark, source_dir, "resource"))
+    return _stored(conform.build_dimension(_dim(spark, source_dir, "resource")), "build_dim_resource")
 
 
 def build_dim_measure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conform.build_dimension(_dim(spark, source_dir, "measure"))
+    return _stored(conform.build_dimension(_dim(spark, source_dir, "measure")), "build_dim_measure")
 
 
 # ---------------------------------------------------------------- monthly wide table
@@ -530,12 +537,16 @@ def unit_ytd_production(spark: SparkSession, source_dir: str, version: str = CUR
 def forecast_revision_report(spark: SparkSession, source_dir: str, version: str = CURRENT, year: str = "2025") -> DataFrame:
     """Per client: this year's revenue in the current and the previous version, and the move."""
     vdim = _dim(spark, source_dir, "version")
-    compared = planning.compare_versions_from_cells(cube(spark, source_dir), vdim, REVENUE)
+    previous = vdim.filter(F.col("child_member") == version).select("previous_version").distinct().collect()
+    versions = [version, *(row[0] for row in previous if row[0])]
+    # named versions let the scan skip all others
+    cells = cube(spark, source_dir).filter(F.col("version").isin(versions))
+    compared = planning.compare_versions_from_cells(cells, vdim.filter(F.col("child_member") == version), REVENUE)
     rows = compared.filter((F.col("version") == version) & F.col("period").startswith(year))
     # one row per project before the client lookup, however many cells a project has
     per_project = rows.groupBy("project").agg(F.sum("value").alias("_cur"), F.sum("previous_value").alias("_prev"))
     clients = query.member_labels(_dim(spark, source_dir, "project"), "client_name")
-    joined = per_project.join(lookup_side(clients), per_project["project"] == clients["_member"], "left")
+    joined = per_project.join(clients, per_project["project"] == clients["_member"], "left")
     out = joined.groupBy(F.col("label").alias("client_name")).agg(
         F.coalesce(F.sum("_cur"), F.lit(0.0)).alias("current"),
         F.coalesce(F.sum("_prev"), F.lit(0.0)).alias("previous"),

@@ -23,7 +23,7 @@ WITH RECURSIVE e AS (
     UNION ALL
     SELECT p.dimension, p.ancestor, e.child, p.depth + 1, p.w * e.w
     FROM paths p JOIN e ON e.dimension = p.dimension AND e.parent = p.member
-    WHERE e.parent <> e.child AND p.ancestor <> p.member AND p.depth < 50
+    WHERE e.parent <> e.child AND p.ancestor <> p.member
 )
 SELECT dimension, ancestor, member, CAST(min(depth) AS INTEGER) AS min_depth, count(*) AS paths, sum(w) AS weight
 FROM paths GROUP BY dimension, ancestor, member

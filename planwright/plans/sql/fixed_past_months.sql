@@ -5,7 +5,7 @@ WITH RECURSIVE attrs AS (
     SELECT version, previous_version, 1 FROM attrs WHERE previous_version IS NOT NULL AND previous_version <> ''
     UNION
     SELECT c.version, a.previous_version, c.depth + 1 FROM chain c JOIN attrs a ON a.version = c.ancestor
-    WHERE a.previous_version IS NOT NULL AND a.previous_version <> '' AND c.depth < 200
+    WHERE a.previous_version IS NOT NULL AND a.previous_version <> ''
 ), vals AS (
     SELECT version, project, org, resource, period, max(value_num) AS value FROM tall_cube
     WHERE measure = 'Fixed Revenue (Cumulative)' AND length(period) = 7

@@ -4,6 +4,6 @@ WITH RECURSIVE edges AS (
 ), walk(member, depth) AS (
     SELECT 'Group Total', 0
     UNION
-    SELECT e.child, w.depth + 1 FROM walk w JOIN edges e ON e.parent = w.member WHERE w.depth < 50
+    SELECT e.child, w.depth + 1 FROM walk w JOIN edges e ON e.parent = w.member
 )
 SELECT member, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY member

@@ -5,7 +5,7 @@ WITH RECURSIVE edges AS (
 ), paths(node, member, w, depth) AS (
     SELECT parent, child, w, 1 FROM edges
     UNION ALL
-    SELECT p.node, e.child, p.w * e.w, p.depth + 1 FROM paths p JOIN edges e ON e.parent = p.member WHERE p.depth < 50
+    SELECT p.node, e.child, p.w * e.w, p.depth + 1 FROM paths p JOIN edges e ON e.parent = p.member
 ), leaves AS (
     SELECT DISTINCT child_member AS member FROM org_members
     WHERE child_member NOT IN (SELECT parent_member FROM org_members WHERE parent_member <> '')

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: cluster settings, the shared work folder and reliable checkpoints."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def local_session(app: str = "planwright", cores: str = "*") -> SparkSession:
@@ -23,17 +22,20 @@ def local_session(app: str = "planwright", cores: str = "*") -> SparkSession:
     )
 
 
-def cluster_settings(input_bytes: int, executors: int, cores_per_executor: int = 8) -> dict[str, str]:
+def cluster_settings(
+    input_bytes: int, executors: int, cores_per_executor: int = 8, shuffled_share: float = 0.05
+) -> dict[str, str]:
     """Spark settings sized for a cluster run over `input_bytes` of cell exports.
 
-    Shuffle partitions start at about 256 MB of compressed input per task (AQE
-    coalesces what turns out smaller and splits skewed join partitions); file splits
-    are 512 MB; speculation re-runs stragglers; decommissioned executors hand their
+    Cells are aggregated before they are shuffled, so only about `shuffled_share` of the
+    input moves. Shuffle partitions hold about 512 MB of that, with two per core at
+    least (AQE coalesces what turns out smaller and splits skewed join partitions); file
+    splits are 512 MB; speculation re-runs stragglers; decommissioned executors hand their
     shuffle files on. Apply them when building the session, e.g.
     `SparkSession.builder.config(map=cluster_settings(100 * 2**40, 1000))`.
     """
     slots = executors * cores_per_executor
-    partitions = max(slots * 2, input_bytes // (256 * 2**20))
+    partitions = max(slots * 2, int(input_bytes * shuffled_share) // (512 * 2**20))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -71,6 +73,11 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def tables_dir(spark: SparkSession) -> str:
+    """The folder of the built tables, at the same place for every job that shares `spark.checkpoint.dir`."""
+    return f"{shared_dir(spark)}/planwright-tables"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for the outputs of one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -80,36 +87,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint, so lost executors recompute from stored data, not lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-# Most rows a table derived from the facts may have and still be shipped to every executor.
-BROADCAST_ROW_LIMIT = 5_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Store a table derived from the facts, count it, and broadcast it only if it is small.
-
-    The table is written once by a reliable checkpoint, so the count and the join
-    both read the stored rows instead of recomputing them. Beyond `max_rows` the
-    stored table joins as a sort-merge join, with AQE splitting skewed keys.
-    """
-    stored = cut_lineage(df)
-    return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored
-
-
-def lookup_side(df: DataFrame) -> DataFrame:
-    """The build side of a join with a lookup that grows with the data, left without a hint.
-
-    Spark broadcasts it only when its size estimate (an upper bound taken from file
-    statistics) is under `spark.sql.autoBroadcastJoinThreshold`, and AQE re-checks
-    that against the measured shuffle output at run time; beyond the threshold the
-    join is a sort-merge join whose skewed partitions AQE splits. Lookups of a fixed
-    size (calendar, version list, org chart, rate card) are broadcast explicitly
-    with `bounded` instead.
-    """
-    return df
-
-
-def bounded(df: DataFrame) -> DataFrame:
-    """Broadcast a lookup whose size is fixed by the calendar or a small fixed list."""
-    return F.broadcast(df)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_location(warehouse: str, name: str) -> str:
@@ -16,6 +19,9 @@ def materialize(df: DataFrame, warehouse: str, name: str, partition_by: list[str
     committed, so a stopped run leaves no half table behind a rerun.
     """
     location = table_location(warehouse, name)
+    if partition_by:
+        # rows of a partition meet before the write; large ones are split over several tasks
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -23,16 +29,10 @@ def materialize(df: DataFrame, warehouse: str, name: str, partition_by: list[str
     return location
 
 
-def replace_partition(df: DataFrame, warehouse: str, name: str, partition_by: list[str]) -> str:
-    """Overwrite only the partitions present in `df`; all other partitions stay as they are."""
-    location = table_location(warehouse, name)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .format("parquet")
-        .save(location)
-    )
+def replace_partition(df: DataFrame, warehouse: str, name: str, column: str, value: str) -> str:
+    """Replace the rows of one partition in full, also when `df` is empty; all others stay as they are."""
+    location = f"{table_location(warehouse, name)}/{column}={quote(value, safe=' ')}"
+    df.filter(F.col(column) == value).drop(column).write.mode("overwrite").parquet(location)
     return location
 
 

@@ -30,5 +30,5 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * 2**30, 10)
     large = cluster_settings(100 * 2**40, 1000)
     assert int(small["spark.sql.shuffle.partitions"]) == 160
-    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert int(large["spark.sql.shuffle.partitions"]) == 1000 * 8 * 2
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -4,10 +4,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from planwright.plans import jobs, models
-from planwright.sources import materialize, read_dimension_csv, read_materialized, write_dimension_csv
+from planwright.session import tables_dir
+from planwright.sources import materialize, read_dimension, read_dimension_csv, read_materialized, write_dimension_csv
+from planwright.sources.tables import replace_partition
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -94,9 +97,60 @@ def test_validated_load_splits_every_row_once(spark, small_dir, scratch):
 
 def test_sql_over_models_is_read_only(spark, small_dir):
     out = models.sql_over_models(spark, small_dir, "SELECT count(*) AS n FROM build_dim_org").collect()
-    assert out[0]["n"] == 28 or out[0]["n"] > 0
-    with pytest.raises(ValueError):
-        models.sql_over_models(spark, small_dir, "DROP TABLE build_cube")
+    assert out[0]["n"] == read_dimension(spark, small_dir, "org").distinct().count()
+    for statement in (
+        "DROP TABLE build_cube",
+        "WITH s AS (SELECT 1 AS a) INSERT OVERWRITE DIRECTORY '/tmp/never-written' USING parquet SELECT * FROM s",
+    ):
+        with pytest.raises(ParseException):
+            models.sql_over_models(spark, small_dir, statement)
+
+
+def test_refresh_without_rows_empties_the_version(spark, scratch):
+    rows = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3)], "version string, n int")
+    materialize(rows, scratch, "wide", partition_by=["version"])
+    replace_partition(rows.filter("n > 5"), scratch, "wide", "version", "A")
+    assert [tuple(r) for r in read_materialized(spark, scratch, "wide").select("version", "n").collect()] == [("B", 3)]
+    replace_partition(rows.filter("n = 2"), scratch, "wide", "version", "A")
+    stored = read_materialized(spark, scratch, "wide").select("version", "n").collect()
+    assert sorted(tuple(r) for r in stored) == [("A", 2), ("B", 3)]
+
+
+def test_built_tables_are_replaced_in_place(spark, small_dir):
+    for _ in range(2):
+        jobs.build_dim_org(spark, small_dir)
+    raw = read_dimension(spark, small_dir, "org")
+    stored = read_materialized(spark, tables_dir(spark), "build_dim_org")
+    assert stored.count() == jobs.build_dim_org(spark, small_dir).count() <= raw.count()
+
+
+def test_csv_keeps_edge_spaces(spark, scratch):
+    rows = spark.createDataFrame([("Group ", " lead"), ("", 'a "b", c')], "parent_member string, name string")
+    write_dimension_csv(rows, f"{scratch}/csv")
+    back = read_dimension_csv(spark, f"{scratch}/csv", columns=rows.columns)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_current_version_reaches_the_scan(spark, small_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    try:
+        for report in (jobs.total_by_label, jobs.forecast_revision_report):
+            plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+            pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "version_code" in line]
+            assert pushed and all("FC_2025_06" in line.split("PushedFilters")[1] for line in pushed)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_level_gaps_weights_and_deep_chains(spark):
+    from planwright.operators.extract import levels_to_edges
+
+    deep = [f"l{i}" for i in range(15)]
+    schema = ", ".join(f"{c} string" for c in deep) + ", w string"
+    rows = [tuple(f"m{i}" for i in range(15)) + ("-1.0",), ("m0", None, "x") + (None,) * 12 + ("2.0",)]
+    edges = {tuple(r) for r in levels_to_edges(spark.createDataFrame(rows, schema), deep, weight_column="w").collect()}
+    chain = {("" if i == 0 else f"m{i - 1}", f"m{i}", "-1.0" if i == 14 else "1.0") for i in range(15)}
+    assert edges == chain | {("m0", "x", "2.0")}
 
 
 def test_table_census_counts(spark, small_dir):
