@@ -133,7 +133,7 @@ class BenchmarkIndex:
                 half = min(1 << (k - 1), runs[-1].shape[0])
                 runs.append(np.add(runs[-1][:-half], runs[-1][half:], out=sums[k, : runs[-1].shape[0] - half]))
             for (length, members), table in zip(self.classes, self.tables):
-                step = max(1, length // 8)
+                step = max(1, length // 10)
                 pairs = min(length - 1, part.size - 1)
                 last = min(POSITIONS, part.size - pairs)
                 starts = range(0, last, step)
