@@ -215,6 +215,55 @@ def classify_raw_cells(cells: DataFrame, dims: dict[str, DataFrame], placeholder
     return rows.select(*RAW_CELL_COLUMNS, reason.alias("reason"))
 
 
+def mend_cells(cells: DataFrame, measure_dim: DataFrame) -> DataFrame:
+    """Every raw cell with `measure`, `value_num` and `repair`, the repairs its label and number needed.
+
+    A label outside the catalogue is mended when it is one catalogued label in other letter
+    case or with white space around it; a number when only its decimal point is a comma.
+    """
+    members = measure_dim.select(F.col("child_member").alias("_member")).distinct()
+    spellings = members.groupBy(F.lower("_member").alias("_spelling")).agg(
+        F.min("_member").alias("_meant"), F.count(F.lit(1)).alias("_members")
+    ).filter(F.col("_members") == 1).drop("_members")
+    edges = r"(?U)^\s+|\s+$"
+    text = F.regexp_replace("value_text", edges, "")
+    comma = F.coalesce(text.rlike(r"^-?[0-9]+,[0-9]+\z"), F.lit(False))
+    # the catalogue is a fixed list of measures
+    rows = cells.join(F.broadcast(members), F.col("measure_label") == F.col("_member"), "left").join(
+        F.broadcast(spellings), F.lower(F.regexp_replace("measure_label", edges, "")) == F.col("_spelling"), "left"
+    )
+    label = F.col("_member").isNull() & F.col("_meant").isNotNull()
+    repairs = F.concat_ws(",", F.when(label, F.lit("label")), F.when(comma, F.lit("value")))
+    return rows.select(
+        *cells.columns,
+        F.coalesce("_member", "_meant").alias("measure"),
+        F.when(comma, F.replace(text, F.lit(","), F.lit(".")).try_cast("double")).otherwise(parse_number("value_text")).alias("value_num"),
+        F.when(label | comma, repairs).alias("repair"),
+    )
+
+
+def repair_cells(cells: DataFrame, dims: dict[str, DataFrame], placeholder: str = "~") -> DataFrame:
+    """The raw cells that a repair makes valid, with `measure`, `value_num`, `repair` and `clash`.
+
+    `clash` says that another row, mended likewise, gives the same cell a different number.
+    Only cells that some repaired row belongs to are grouped.
+    """
+    mended = mend_cells(cells, dims["measure"])
+    won = mended.filter(
+        F.col("repair").isNotNull() & F.col("measure").isNotNull() & (F.col("value_num") != 0) & (F.col("period_code") != placeholder)
+    )
+    for name, df in dims.items():
+        if name != "measure":
+            column = AXIS_RAW_COLUMN[name]
+            won = won.join(df.select(F.col("child_member").alias(column)).distinct(), column, "left_semi")
+    won = cut_lineage(won)
+    cell = [*COORDINATES[:5], "measure"]
+    numbers = mended.join(won.select(*cell).distinct(), cell, "left_semi").groupBy(*cell).agg(
+        (F.min("value_num") != F.max("value_num")).alias("clash")
+    )
+    return won.join(numbers, cell).select(*cells.columns, "measure", "value_num", "repair", "clash")
+
+
 def measure_coverage(cells: DataFrame, measure_dim: DataFrame) -> DataFrame:
     """Catalogued leaf measures with how many fact rows carry each label exactly."""
     parents = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwright.functions.values import is_month
-from planwright.operators import conform, hierarchy, planning, quality, query, wide
+from planwright.operators import conform, forecasting, hierarchy, planning, quality, query, wide
 from planwright.operators.ranking import top_rows
 from planwright.session import tables_dir
 from planwright.sources import materialize, read_cells, read_dimension, read_materialized, read_table
@@ -564,3 +564,56 @@ def client_margin_ranking(spark: SparkSession, source_dir: str, version: str = C
     )
 
 
+def budget_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue and days per org unit against the budget, in total and by billing mode."""
+    return forecasting.budget_variance(cube(spark, source_dir), _dim(spark, source_dir, "org"))
+
+
+def days_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production days per cell and month, time and materials plus fixed price, with yearly figures."""
+    days = forecasting.days_forecast(
+        cube(spark, source_dir), _dim(spark, source_dir, "project"), _dim(spark, source_dir, "version")
+    )
+    return days.select(
+        "version", "project", "org", "resource", "period", "tm_days", "fixed_days", "total_days", "ytd", "to_go", "forecast"
+    )
+
+
+def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue forecasts against later actuals per org unit and months ahead."""
+    return forecasting.forecast_accuracy(
+        _pivot(spark, source_dir), _dim(spark, source_dir, "version"), _dim(spark, source_dir, "org")
+    )
+
+
+def project_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Work still to deliver per forecast and project, and what is planned after the project's end."""
+    return forecasting.project_backlog(
+        _pivot(spark, source_dir), _dim(spark, source_dir, "project"), _dim(spark, source_dir, "version"),
+        _dim(spark, source_dir, "org"),
+    )
+
+
+def staffing_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People booked beyond the working days they have in a month."""
+    return forecasting.staffing_load(
+        _pivot(spark, source_dir), _dim(spark, source_dir, "resource"), _dim(spark, source_dir, "org"),
+        read_table(spark, source_dir, "public_holidays"),
+    )
+
+
+def stored_total_drift_by_member(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored company and all-bookings totals against the leaf cells they stand for."""
+    org, project = _dim(spark, source_dir, "org"), _dim(spark, source_dir, "project")
+    additive = _dim(spark, source_dir, "measure").filter(F.col("parent_member").isin(*DEFAULT_SPEC.additive_families))
+    return forecasting.member_total_drift(
+        cube(spark, source_dir), additive.select(F.col("child_member").alias("measure")), hierarchy.leaf_closure(org), org,
+        hierarchy.subtree_leaves(spark, project, DEFAULT_SPEC.all_bookings),
+    )
+
+
+def repair_raw_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined cells won back by mending their measure label or number; those without a clash join the clean cells."""
+    from planwright.plans.models import repair_and_merge
+
+    return repair_and_merge(spark, source_dir)

@@ -80,6 +80,13 @@ SQL_FILES: dict[str, str] = {
     "hierarchy_closure": "dimension_closure.sql",
     "hierarchy_cycles": "dimension_cycles.sql",
     "leaf_fact_coverage": "leaves_with_and_without_cells.sql",
+    "budget_variance": "yearly_budget_lines.sql",
+    "days_forecast": "production_days_by_month.sql",
+    "forecast_accuracy": "forecast_misses_by_horizon.sql",
+    "project_backlog": "work_left_by_project.sql",
+    "staffing_load": "booked_days_against_capacity.sql",
+    "stored_total_drift_by_member": "stored_totals_against_members.sql",
+    "repair_raw_cells": "mended_cells.sql",
 }
 
 
@@ -94,7 +101,8 @@ def assemble(text: str, folder=None) -> str:
     if not lines or not lines[0].startswith("-- with:"):
         return text
     names = lines[0][len("-- with:"):].split()
-    body = "\n".join(lines[1:]).lstrip()
+    rest = [line for line in lines[1:] if not line.startswith("--")]
+    body = "\n".join(rest).lstrip()
     ctes = [f"{n} AS (\n{(folder / f'{n}.sql').read_text()}\n)" for n in names]
     head = body[:14].upper()
     if head.startswith("WITH RECURSIVE"):

@@ -145,6 +145,8 @@ class CubeSpec:
         "Day Rate Annual", "Day Rate Monthly", "Buy Rate Annual", "Buy Rate Monthly",
         "Monthly Headcount", "Presence",
     )
+    # Measure families whose values add up over members.
+    additive_families: tuple[str, ...] = ("Revenue", "Days", "Remaining", "Margin", "Valuation", "Budget")
     measure_columns: dict = field(default=None, compare=False, hash=False)
 
     def __post_init__(self):
