@@ -54,7 +54,7 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     sized = documents.select("doc_id", F.crc32(text).alias("text_crc32"), text.alias("text"))
     size = (F.octet_length("text") + 8).cast("bigint")
-    slotted = with_slots(sized, "doc_id", F.col("text"), size, SHARDS)
+    slotted = with_slots(sized, "doc_id", F.col("text"), size, SHARDS, keep=("text_crc32",))
     slot_map = store_map(spark, edit_map(slot_shares(slotted), SHARDS), run_dir(spark, "slot-map"), version=1)
     return place_records(slotted, slot_map, ["doc_id", "text_crc32"]).select(
         "doc_id",

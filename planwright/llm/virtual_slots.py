@@ -34,13 +34,15 @@ def slot_column(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
 
 
-def with_slots(records: DataFrame, id_col: str, key: Column, size: Column, shards: int) -> DataFrame:
-    """(<id_col>, size, slot, part) of every record, without its other columns.
+def with_slots(
+    records: DataFrame, id_col: str, key: Column, size: Column, shards: int, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """(<id_col>, <keep>, size, slot, part) of every record, without its other columns.
 
     Records with equal keys share a slot. Where one slot would outweigh the others, as when
     one key holds a third of all rows, its records are spread over parts by their ids.
     """
-    sized = cut_lineage(records.withColumns({"size": size, "slot": slot_column(key)}))
+    sized = cut_lineage(records.select(id_col, *keep, size.alias("size"), slot_column(key).alias("slot")))
     loads = sized.groupBy("slot").agg(F.sum("size").alias("load"))
     most = loads.agg(F.sum("load")).first()[0] or 0
     limit = max(1, most // (shards * PARTS_PER_SHARD))

@@ -66,6 +66,7 @@ def test_slots_balance_bytes_and_move_little(spark):
     rows = [(i, "hot" if i % 3 == 0 else f"key{i}", 10 + i % 50) for i in range(3000)] + [(9001, None, 5), (9002, None, 5)]
     records = spark.createDataFrame(rows, "id bigint, key string, n bigint")
     slotted = with_slots(records, "id", F.col("key"), F.col("n"), 4)
+    assert set(slotted.columns) == {"id", "size", "slot", "part"}
     shares = slot_shares(slotted)
     folder = run_dir(spark, "slot-map-test")
     placed = place_records(slotted, store_map(spark, edit_map(shares, 4), folder, 1), ["id"]).collect()
