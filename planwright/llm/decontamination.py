@@ -262,4 +262,4 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, threshold: flo
     """The documents that hold no passage of the benchmark, with all their columns."""
     leaks = find_benchmark_passages(documents, benchmark, threshold=threshold)
     held = leaks.select(F.col("doc_id").alias("leaking_id")).distinct()
-    return documents.join(held, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
+    return documents.join(held, documents["doc_id"].eqNullSafe(held["leaking_id"]), "left_anti")

@@ -193,4 +193,4 @@ def keep_one_per_component(documents: DataFrame, shingle_words: int = 4, radius:
     """
     components = simhash_components(documents, "doc_id", "text", shingle_words, radius)
     copies = components.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy_id"))
-    return documents.join(copies, F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
+    return documents.join(copies, documents["doc_id"].eqNullSafe(copies["copy_id"]), "left_anti")

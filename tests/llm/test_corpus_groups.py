@@ -53,8 +53,8 @@ def test_near_links_connect_what_brute_force_connects(spark):
 def test_one_document_of_each_group_stays(spark):
     long = " ".join(f"word{i}" for i in range(3000))
     texts = [long, long, long.replace("word77 ", "other "), None, "", " \n", "alone here", "ALONE\there"]
-    rows = [(i, t, 1) for i, t in enumerate(texts)]
-    documents = spark.createDataFrame(rows, "doc_id bigint, text string, fingerprint int")
+    rows = [(i, t, 1, 0) for i, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, fingerprint int, copy_id bigint")
     groups = {r.doc_id: r.component_id for r in simhash_components(documents).collect()}
     assert groups == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 3, 6: 6, 7: 6}
     kept = keep_one_per_component(documents)

@@ -93,6 +93,7 @@ def test_benchmark_passages_are_found_and_other_documents_kept(spark):
     found = find_benchmark_passages(documents, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == wanted and len(found) == len(wanted)
     assert min(r.similarity for r in found) >= 0.8
+    documents = documents.withColumn("leaking_id", F.lit(0))
     kept = drop_contaminated(documents, benchmark)
     assert kept.columns == documents.columns and kept.count() == len(ODD_TEXTS) + len(clean)
     assert find_benchmark_passages(documents, benchmark.limit(0)).count() == 0
