@@ -22,6 +22,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 NO_PAIR = np.iinfo(np.int32).max
 SPACE_BESIDE_SPACE = regex.compile(r" [\t-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u3000]|[\t-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u3000] ")
 CHUNK_CHARS = 500_000  # texts encoded together
+CHUNK_IDS = 200_000  # ids decoded together
 CACHED_STRETCHES = 600_000  # distinct stretches remembered by a task before it starts afresh
 
 
@@ -245,7 +246,10 @@ def decode_column(ids: Column, model: BytePairModel) -> Column:
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = model.decode(np.asarray(batch.flatten()), np.diff(batch.offsets.to_numpy()))
+            ids, ends = np.asarray(batch.flatten()), batch.offsets.to_numpy() - batch.offsets[0].as_py()
+            # decoding takes many times the memory of the text, so a batch is decoded in parts
+            cuts = [0, *(np.flatnonzero(np.diff(ends[1:] // CHUNK_IDS)) + 1).tolist(), len(batch)]
+            texts = [t for i, j in zip(cuts, cuts[1:]) for t in model.decode(ids[ends[i] : ends[j]], np.diff(ends[i : j + 1]))]
             yield pa.array(texts, pa.string(), mask=np.asarray(batch.is_null()))
 
     return F.arrow_udf(decode, "string")(ids)
