@@ -8,7 +8,6 @@ Candidates are verified by the weighted similarity of their five-word shingles.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,14 +62,45 @@ def pair_votes(words: np.ndarray) -> np.ndarray:
     return votes.reshape(-1, 64)
 
 
-def shingle_similarity(a: Counter, b: Counter) -> float:
-    """Shared over total weight, a shingle weighing as much as it occurs."""
-    shared = sum((a & b).values())
-    return shared / max(1, sum(a.values()) + sum(b.values()) - shared)
+def shingle_hashes(words: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for every run of SHINGLE_WORDS words."""
+    count = max(0, words.size - SHINGLE_WORDS + 1)
+    sums = np.zeros(count, np.uint64)
+    for i in range(SHINGLE_WORDS):
+        sums *= np.uint64(HASH_BASE)
+        sums += words[i : i + count]
+    return mix(sums)
 
 
-def shingles(words: list[int]) -> list[tuple]:
-    return [*zip(*(words[i:] for i in range(SHINGLE_WORDS)))]
+def best_run(shingles: np.ndarray, wanted: np.ndarray, counts: np.ndarray, threshold: float) -> tuple[float, int]:
+    """The highest similarity of a run of shingles to an item, and the run's start; (0.0, 0) below the threshold.
+
+    `wanted` holds the item's distinct shingles in order and `counts` how often each occurs.
+    The similarity is the shared over the total weight, a shingle weighing as much as it
+    occurs. The best run starts and ends with a shingle of the item, so only those are tried.
+    """
+    total = int(counts.sum())
+    kinds = np.minimum(np.searchsorted(wanted, shingles), wanted.size - 1)
+    places = np.flatnonzero(wanted[kinds] == shingles)
+    kinds = kinds[places]
+    # An occurrence is shared unless the run holds as many earlier ones as the item has.
+    order = np.argsort(kinds, kind="stable")
+    earlier = np.arange(order.size) - counts[kinds[order]]
+    full = (earlier >= 0) & (kinds[order[earlier]] == kinds[order])
+    surplus_from = np.full(places.size, -1)
+    surplus_from[order[full]] = places[order[earlier[full]]]
+    ends = np.searchsorted(places, places + int(total / threshold) + 1)
+    within = np.minimum(ends - np.arange(places.size), total) / total  # no run from here is more similar
+    best, first = 0.0, 0
+    for i in np.flatnonzero(within >= threshold).tolist():
+        if within[i] <= best:
+            continue
+        start, run = places[i], slice(i, ends[i])
+        shared = np.cumsum(surplus_from[run] < start)
+        similarity = shared / (total + places[run] - start + 1 - shared)
+        if similarity.max() > best:
+            best, first = float(similarity.max()), int(start)
+    return (best, first) if best >= threshold else (0.0, 0)
 
 
 class BenchmarkIndex:
@@ -86,7 +116,7 @@ class BenchmarkIndex:
             if words.size < SHINGLE_WORDS:
                 continue
             by_length.setdefault(int(words.size), []).append(len(self.items))
-            self.items.append((item_id, words.size, Counter(shingles(words.tolist()))))
+            self.items.append((item_id, words.size, *np.unique(shingle_hashes(words), return_counts=True)))
             prints.append(np.packbits(pair_votes(words).sum(axis=0, dtype=np.int32) > 0).view(np.uint64)[0])
         self.prints = np.array(prints, np.uint64)
         self.classes: list[tuple[int, np.ndarray]] = []  # window length in words, items
@@ -152,19 +182,14 @@ class BenchmarkIndex:
                 for i in np.flatnonzero(near).tolist():
                     yield base + int(at[i // members.size]) * step, length, int(members[i % members.size])
 
-    def verify(self, words: list[int], start: int, length: int, item: int) -> tuple[float, int]:
-        """The similarity of the item and the passage around a window, and the passage's first word.
-
-        The passage runs from the first to the last shingle of the item near the window.
-        """
-        _, size, wanted = self.items[item]
-        slack = max(SHINGLE_WORDS, int(size) // 4)
+    def verify(self, words: np.ndarray, start: int, length: int, item: int, threshold: float) -> tuple[float, int]:
+        """The similarity of the item and the best passage around a window, and the passage's first word."""
+        _, size, wanted, counts = self.items[item]
+        slack = int(size)
         first = max(0, start - slack)
-        around = shingles(words[first : start + max(length, int(size)) + slack])
-        own = [i for i, s in enumerate(around) if s in wanted]
-        if not own:
-            return 0.0, start
-        return shingle_similarity(wanted, Counter(around[own[0] : own[-1] + 1])), first + own[0]
+        around = shingle_hashes(words[first : start + max(length, int(size)) + slack])
+        similarity, at = best_run(around, wanted, counts, threshold)
+        return similarity, first + at
 
     def search(self, texts: list[np.ndarray], threshold: float) -> dict[tuple[int, int], tuple[float, int]]:
         """{(text number, item number): (similarity, first word)} of the best passages at or above the threshold."""
@@ -179,8 +204,8 @@ class BenchmarkIndex:
                 continue
             own = max(0, start - int(starts[t]))
             lo = max(0, own - 2 * length)
-            near = texts[t][lo : own + 4 * length].tolist()
-            similarity, at = self.verify(near, own - lo, length, item)
+            near = texts[t][lo : own + 4 * length]
+            similarity, at = self.verify(near, own - lo, length, item, threshold)
             if similarity >= threshold:
                 seen[t, item] = start + length // 2
                 best[t, item] = max(best.get((t, item), (0.0, 0)), (similarity, -(lo + at)))

@@ -99,6 +99,15 @@ def test_benchmark_passages_are_found_and_other_documents_kept(spark):
     assert find_benchmark_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_items_listed_one_after_another_with_the_same_opening_and_closing_are_found(spark):
+    rng = random.Random(11)
+    opening, closing = prose(rng, 8), prose(rng, 6)
+    items = [(i, f"{opening} {prose(rng, 26)} {closing}") for i in range(30)]
+    documents = table(spark, [" ".join(text for _, text in items)])
+    found = find_benchmark_passages(documents, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.item_id, r.similarity, r.first_word) for r in found} == {(i, 1.0, 40 * i) for i, _ in items}
+
+
 def test_languages_are_told_apart_on_unseen_documents(spark):
     rng = random.Random(2)
     alphabets = {"one": "abcdeilmn", "two": "bcdfoprst", "three": "aghkouvwz"}
