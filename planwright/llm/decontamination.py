@@ -1,13 +1,14 @@
-"""Find passages of a benchmark in documents: SimHash over item-sized windows, verified by shingles.
+"""Find passages of a benchmark in documents, by five-word shingles that no near copy can lack.
 
-Windows as long as the items slide over every whole text. A window is a candidate when its
-fingerprint is within RADIUS bits of an item's, which is looked up block by block: of
-BLOCKS equal bit blocks at least one then differs in no more than RADIUS // BLOCKS bits.
-Candidates are verified by the weighted similarity of their five-word shingles.
+A passage whose similarity to an item reaches the threshold lacks only so many of the item's
+shingles. Of slightly more than that many, it holds at least one. These, the item's marks,
+are looked up at every word of the documents, and the text around each mark found is
+searched for the run of shingles most like the item. So no near copy is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,9 +19,7 @@ from pyspark.sql import functions as F
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))  # the rest of ASCII parts words
 HASH_BASE = 0x9E3779B97F4A7C15
 SHINGLE_WORDS = 5
-BLOCKS, BLOCK_BITS, RADIUS = 4, 16, 11
-LENGTH_STEP = 1.07  # items whose lengths differ by no more than this share their windows
-POSITIONS = 1 << 13  # window starts handled at once
+WORDS_AT_ONCE = 1 << 13  # short texts are searched together
 ITEMS_AT_ONCE = 20_000  # a larger benchmark takes several passes over the documents
 
 
@@ -42,7 +41,7 @@ class WordHashes:
         starts, ends = edges[::2], edges[1::2]
         sums = data * self.powers[: data.size]
         np.cumsum(sums, out=sums)
-        return mix((sums[ends - 1] - sums[starts - 1]) * self.inverses[starts]) | np.uint64(1)  # 0 marks a gap
+        return mix((sums[ends - 1] - sums[starts - 1]) * self.inverses[starts])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -54,14 +53,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def pair_votes(words: np.ndarray) -> np.ndarray:
-    """One row of 64 votes (+1 or -1) per pair of neighbouring words."""
-    votes = np.unpackbits(mix(words[:-1] * np.uint64(HASH_BASE) + words[1:]).view(np.uint8)).view(np.int8)
-    votes += votes
-    votes -= np.int8(1)
-    return votes.reshape(-1, 64)
-
-
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
     """One 64-bit hash for every run of SHINGLE_WORDS words."""
     count = max(0, words.size - SHINGLE_WORDS + 1)
@@ -104,112 +95,59 @@ def best_run(shingles: np.ndarray, wanted: np.ndarray, counts: np.ndarray, thres
 
 
 class BenchmarkIndex:
-    """Fingerprints of the items, by window length, with a lookup table per bit block."""
+    """The shingles of the items, and the marks of each: its rarest shingles, as many as a near copy cannot lack."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], threshold: float):
+        if not 0 < threshold <= 1:
+            raise ValueError(f"the threshold must be above 0 and at most 1: {threshold}")
+        self.threshold = threshold
         hashes = WordHashes()
-        self.items = []
-        by_length: dict[int, list[int]] = {}
-        prints = []
-        for item_id, text in sorted(items, key=lambda x: (x[1] or "", x[0])):
-            words = hashes.of(text or "")
-            if words.size < SHINGLE_WORDS:
-                continue
-            by_length.setdefault(int(words.size), []).append(len(self.items))
-            self.items.append((item_id, words.size, *np.unique(shingle_hashes(words), return_counts=True)))
-            prints.append(np.packbits(pair_votes(words).sum(axis=0, dtype=np.int32) > 0).view(np.uint64)[0])
-        self.prints = np.array(prints, np.uint64)
-        self.classes: list[tuple[int, np.ndarray]] = []  # window length in words, items
-        group: list[int] = []
-        for length in sorted(by_length):
-            if group and length > group[0] * LENGTH_STEP:
-                self._close(group, by_length)
-                group = []
-            group.append(length)
-        if group:
-            self._close(group, by_length)
-        self.longest = max(by_length, default=0)
-        near = np.bitwise_count(np.arange(1 << BLOCK_BITS, dtype=np.uint32)) <= RADIUS // BLOCKS
-        patterns = np.flatnonzero(near).astype(np.uint16)
-        self.tables = []
-        for _, members in self.classes:
-            table = np.zeros((BLOCKS, 1 << BLOCK_BITS), bool)
-            for block, values in enumerate(self.prints[members].view(np.uint16).reshape(-1, BLOCKS).T):
-                table[block, (values[:, None] ^ patterns).ravel()] = True
-            self.tables.append(table)
-
-    def _close(self, lengths: list[int], by_length: dict[int, list[int]]) -> None:
-        members = np.array([i for n in lengths for i in by_length[n]])
-        self.classes.append((lengths[len(lengths) // 2], members))
-
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(start, window length, item) of windows whose fingerprint is near an item's.
-
-        `words` holds the word hashes of whole texts, with 0 for every word of the gaps
-        between them.
-        """
-        kind, levels = np.int8 if self.longest <= 127 else np.int32, max(1, int(self.longest).bit_length())
-        sums = np.empty((levels, POSITIONS + self.longest, 64), kind)
-        totals, signs = np.empty((POSITIONS, 64), kind), np.empty((POSITIONS, 64), bool)
-        for base in range(0, words.size, POSITIONS):
-            part = words[base : base + POSITIONS + self.longest + 1]
-            if part.size < 2:
-                break
-            votes = pair_votes(part)
-            votes[(part[1:] == 0) | (part[:-1] == 0)] = 0
-            runs = [sums[0, : votes.shape[0]]]  # sums of 1, 2, 4, ... neighbouring pairs
-            runs[0][:] = votes
-            for k in range(1, len(sums)):
-                half = min(1 << (k - 1), runs[-1].shape[0])
-                runs.append(np.add(runs[-1][:-half], runs[-1][half:], out=sums[k, : runs[-1].shape[0] - half]))
-            for (length, members), table in zip(self.classes, self.tables):
-                step = max(1, length // 10)
-                pairs = min(length - 1, part.size - 1)
-                last = min(POSITIONS, part.size - pairs)
-                starts = range(0, last, step)
-                window, above, offset = totals[: len(starts)], signs[: len(starts)], 0
-                for k, run in enumerate(runs):
-                    if pairs >> k & 1:
-                        np.add(run[offset : offset + last : step], window if offset else 0, out=window)
-                        offset += 1 << k
-                prints = np.packbits(np.greater(window, 0, out=above).reshape(-1))
-                blocks = prints.view(np.uint16).reshape(-1, BLOCKS)
-                hit = table[0][blocks[:, 0]]
-                for b in range(1, BLOCKS):
-                    hit |= table[b][blocks[:, b]]
-                at = np.flatnonzero(hit)
-                near = np.bitwise_count(prints.view(np.uint64)[at, None] ^ self.prints[members]) <= RADIUS
-                for i in np.flatnonzero(near).tolist():
-                    yield base + int(at[i // members.size]) * step, length, int(members[i % members.size])
-
-    def verify(self, words: np.ndarray, start: int, length: int, item: int, threshold: float) -> tuple[float, int]:
-        """The similarity of the item and the best passage around a window, and the passage's first word."""
-        _, size, wanted, counts = self.items[item]
-        slack = int(size)
-        first = max(0, start - slack)
-        around = shingle_hashes(words[first : start + max(length, int(size)) + slack])
-        similarity, at = best_run(around, wanted, counts, threshold)
-        return similarity, first + at
-
-    def search(self, texts: list[np.ndarray], threshold: float) -> dict[tuple[int, int], tuple[float, int]]:
+        self.items = []  # id, distinct shingles in order, how often each occurs
+        for item_id, text in items:
+            found = shingle_hashes(hashes.of(text or ""))
+            if found.size:
+                self.items.append((item_id, *np.unique(found, return_counts=True)))
+        nothing = np.zeros(0, np.uint64)
+        known, holders = np.unique(np.concatenate([nothing, *(x[1] for x in self.items)]), return_counts=True)
+        marks, owners = [nothing], [np.zeros(0, np.int64)]
+        for number, (_, wanted, counts) in enumerate(self.items):
+            total = int(counts.sum())
+            lacking = total - max(1, math.ceil(threshold * total - 1e-9))
+            rarest = np.argsort(holders[np.searchsorted(known, wanted)], kind="stable")
+            enough = int(np.searchsorted(np.cumsum(counts[rarest]), lacking, side="right")) + 1
+            marks.append(wanted[rarest[:enough]])
+            owners.append(np.full(enough, number))
+        self.marks, self.owners = np.concatenate(marks), np.concatenate(owners)
+        order = np.argsort(self.marks, kind="stable")
+        self.marks, self.owners = self.marks[order], self.owners[order]
+        bits = min(24, self.marks.size.bit_length() + 8)
+        self.shift = np.uint64(64 - bits)
+        self.maybe = np.zeros(1 << bits, bool)  # by the first bits of a shingle: whether a mark begins so
+        self.maybe[self.marks >> self.shift] = True
+
+    def search(self, texts: list[np.ndarray]) -> dict[tuple[int, int], tuple[float, int]]:
         """{(text number, item number): (similarity, first word)} of the best passages at or above the threshold."""
-        gap = np.zeros(self.longest, np.uint64)
-        words = np.concatenate([gap, *(x for text in texts for x in (text, gap))])
-        starts = np.cumsum([self.longest, *(t.size + self.longest for t in texts)])
-        seen: dict[tuple[int, int], int] = {}
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for start, length, item in self.candidates(words):
-            t = int(np.searchsorted(starts, start + length // 2, side="right")) - 1
-            if t < 0 or t >= len(texts) or start <= seen.get((t, item), -1):
-                continue
-            own = max(0, start - int(starts[t]))
-            lo = max(0, own - 2 * length)
-            near = texts[t][lo : own + 4 * length]
-            similarity, at = self.verify(near, own - lo, length, item, threshold)
-            if similarity >= threshold:
-                seen[t, item] = start + length // 2
-                best[t, item] = max(best.get((t, item), (0.0, 0)), (similarity, -(lo + at)))
-        return {key: (similarity, -at) for key, (similarity, at) in best.items()}
+        ends = np.cumsum([t.size for t in texts])
+        shingles = shingle_hashes(np.concatenate(texts))
+        at = np.flatnonzero(self.maybe[shingles >> self.shift])
+        low, high = (np.searchsorted(self.marks, shingles[at], side=side) for side in ("left", "right"))
+        numbers = np.searchsorted(ends, at, side="right")
+        real = (low < high) & (at + SHINGLE_WORDS <= ends[numbers])  # no shingle spans two texts
+        places: dict[tuple[int, int], list[int]] = {}
+        for place, number, a, b in zip(*(x[real].tolist() for x in (at, numbers, low, high))):
+            for item in self.owners[a:b].tolist():
+                places.setdefault((number, item), []).append(place)
+        best = {}
+        for (number, item), found in places.items():
+            _, wanted, counts = self.items[item]
+            longest = int(counts.sum() / self.threshold) + 1
+            start, end = int(ends[number]) - texts[number].size, int(ends[number]) - SHINGLE_WORDS + 1
+            first = max(start, found[0] - longest)
+            around = shingles[first : min(end, found[-1] + longest)]
+            similarity, run = best_run(around, wanted, counts, self.threshold)
+            if similarity:
+                best[number, item] = similarity, first + run - start
+        return best
 
 
 def find_benchmark_passages(
@@ -237,7 +175,7 @@ def find_benchmark_passages(
     found = None
     for number in range(passes):
         share = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number)
-        index = BenchmarkIndex([tuple(r) for r in share.collect()])
+        index = BenchmarkIndex([tuple(r) for r in share.collect()], threshold)
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             own, hashes = index, WordHashes()
@@ -245,7 +183,7 @@ def find_benchmark_passages(
                 ids, texts = batch.columns
                 rows, items_found, similarity, first = [], [], [], []
                 for at, part in _word_batches(texts, hashes):
-                    for (t, item), (score, word) in sorted(own.search(part, threshold).items()):
+                    for (t, item), (score, word) in sorted(own.search(part).items()):
                         rows.append(at + t)
                         items_found.append(own.items[item][0])
                         similarity.append(score)
@@ -270,13 +208,13 @@ def _arrow_type(name: str) -> pa.DataType:
 
 
 def _word_batches(texts: pa.Array, hashes: WordHashes) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Word hashes of the texts, in lists of about POSITIONS words or one longer text, with the first text's number."""
+    """Word hashes of the texts, in lists of about WORDS_AT_ONCE words or one longer text, with the first text's number."""
     part: list[np.ndarray] = []
     words = first = 0
     for i, text in enumerate(texts):
         part.append(hashes.of(text.as_py() or ""))
         words += part[-1].size
-        if words >= POSITIONS:
+        if words >= WORDS_AT_ONCE:
             yield first, part
             part, words, first = [], 0, i + 1
     if part:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -99,6 +100,35 @@ def test_benchmark_passages_are_found_and_other_documents_kept(spark):
     assert find_benchmark_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_every_passage_as_similar_as_the_threshold_is_found(spark):
+    rng = random.Random(12)
+
+    def shingles(words):
+        return Counter(zip(*(words[i:] for i in range(5))))
+
+    def similarity(a, b):
+        return (a & b).total() / (a | b).total()
+
+    items, texts, wanted = [], [], {}
+    for i in range(150):
+        item = prose(rng, rng.randint(16, 59)).split()
+        copy, least = list(item), item
+        while similarity(shingles(item), shingles(copy)) >= 0.8:  # the last copy still similar enough is put in
+            least = list(copy)
+            at = rng.choice([0, len(copy) - 1]) if i % 3 else rng.randrange(len(copy))
+            copy[at : at + 1] = [[], [], ["added", copy[at]], ["replaced"]][rng.randrange(4)]
+        before = prose(rng, rng.randint(0, 90)).split()
+        items.append((i, " ".join(item)))
+        texts.append(" ".join([*before, *least, *prose(rng, 50).split()]))
+        words = texts[-1].split()
+        runs = (shingles(words[a:b]) for a in range(len(words)) for b in range(a + 12, min(len(words), a + 75) + 1))
+        wanted[i] = max(similarity(shingles(item), run) for run in runs) if i < 10 else None
+    found = find_benchmark_passages(table(spark, texts), spark.createDataFrame(items, "item_id bigint, text string"))
+    got = {r.item_id: r for r in found.collect()}
+    assert {(r.doc_id, r.item_id) for r in got.values()} == {(i, i) for i in range(150)}
+    assert [got[i].similarity for i in range(10)] == [wanted[i] for i in range(10)]
+
+
 def test_items_listed_one_after_another_with_the_same_opening_and_closing_are_found(spark):
     rng = random.Random(11)
     opening, closing = prose(rng, 8), prose(rng, 6)
