@@ -18,13 +18,13 @@ from planwright.sources import read_table
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a language, and write the predicted one into `lang` of the others.
+    """Drop documents whose text is null or has no letter, and write the predicted language into `lang` of the others.
 
-    A document goes when its text is null or has no letter.
+    When too few documents are labelled to learn any language, `lang` is null.
     """
     model = fit_language_model(documents)
-    found = documents.withColumn("lang", language_column(F.col("text"), model)["lang"])
-    return found.where(F.col("lang") != "und")
+    language = language_column(F.col("text"), model)["lang"] if model.languages else F.lit(None).cast("string")
+    return documents.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", language)
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:

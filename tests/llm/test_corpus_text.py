@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_language
 from planwright.llm.byte_pair_encoding import decode_column, encode_column, load_model
 from planwright.llm.decontamination import drop_contaminated, find_benchmark_passages
 from planwright.llm.fingerprints import fingerprint_column, likeness
@@ -154,6 +155,13 @@ def test_languages_are_told_apart_on_unseen_documents(spark):
     assert documents.limit(1).select(language_column(F.col("text"), nothing)["lang"]).first()[0] == "und"
 
 
+def test_documents_stay_when_no_language_could_be_learnt(spark):
+    texts = [None, "", "12 ½ ...", "a clean text", "漢字"]
+    documents = table(spark, texts).withColumn("lang", F.lit(None).cast("string"))
+    kept = identify_language(spark, documents, "").collect()
+    assert {(r.text, r.lang) for r in kept} == {("a clean text", None), ("漢字", None)}
+
+
 def test_main_text_of_unseen_pages(spark):
     field = train_field()
     right = [
