@@ -21,13 +21,40 @@ PHRASES = [
     ("gpl", "general public license"),
     ("reserved", "all rights reserved"),
 ]
-# Standard notices of common licences: label, words.
+# Standard notices of common licences: label, words. Pairs joined by "_" tell a notice from
+# others that share most of its words, so a span must hold all of them.
 NOTICES = [
+    (
+        "agpl-3.0",
+        "under the terms of the gnu_affero general public license "
+        "as published by the free software foundation either version_3",
+    ),
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("cc-by", "creative commons attribution_4_0 international"),
+    ("cc-by-nc", "creative commons attribution_noncommercial_4_0 international"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by-sa", "licensed under cc by sa 4 0"),
     ("gpl-3.0", "licensed under the gnu general public license version 3"),
+    (
+        "gpl-3.0",
+        "under the terms of the gnu_general public license as published by the free software foundation either version_3",
+    ),
+    (
+        "isc",
+        "permission to use copy modify and or distribute this software_for any purpose with or without fee "
+        "is hereby granted_provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    (
+        "lgpl-2.1",
+        "under the terms of the gnu_lesser general public license "
+        "as published by the free software foundation either version_2_1",
+    ),
+    (
+        "lgpl-3.0",
+        "under the terms of the gnu_lesser general public license "
+        "as published by the free software foundation either version_3",
+    ),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
@@ -43,6 +70,17 @@ def words_column(text: Column) -> Column:
     return F.array_remove(F.split(lower, BETWEEN_WORDS), "")
 
 
+def holds_joined_pairs(notices: list[tuple[str, str]], places: Column) -> Column:
+    """Whether the places found of a notice include all its pairs joined by "_"."""
+    holds = F.lit(True)
+    for number, (_, text) in enumerate(notices):
+        joined = [i for i, sign in enumerate(re.findall("[ _]", text)) if sign == "_"]
+        if joined:
+            missing = F.array_except(F.array(*map(F.lit, joined)), places)
+            holds &= (F.col("notice") != number) | (F.size(missing) == 0)
+    return holds
+
+
 def notice_pairs(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
     """One row per word pair of each notice; a few hundred rows, so every task can hold them."""
     rows = []
@@ -94,7 +132,7 @@ def find_notices(
     same_notice = Window.partitionBy("id", "text_hash", "notice").orderBy("diagonal")
     shift = F.col("diagonal") - F.lag("diagonal").over(same_notice)
     apart = F.coalesce(shift > F.floor((F.col("pairs") + 1) / WORDS_PER_SHIFT), F.lit(True))
-    coverage = F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("pairs")
+    places = F.array_distinct(F.flatten(F.collect_list("places")))
     return (
         votes.withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(same_notice))
@@ -102,8 +140,9 @@ def find_notices(
         .agg(
             F.min("first_at").cast("bigint").alias("start_word"),
             (F.max("last_at") + 2).cast("bigint").alias("end_word"),
-            coverage.alias("coverage"),
+            places.alias("found"),
         )
-        .where(F.col("coverage") >= min_coverage)
+        .withColumn("coverage", F.size("found") / F.col("pairs"))
+        .where((F.col("coverage") >= min_coverage) & holds_joined_pairs(notices, F.col("found")))
         .select(F.col("id").alias(id_col), "text_hash", "notice", "label", "start_word", "end_word", "coverage")
     )

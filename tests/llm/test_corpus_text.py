@@ -66,6 +66,28 @@ def test_notices_are_found_wherever_their_words_stand_together(spark):
     assert find_notices(table(spark, []), PHRASES).count() == 0
 
 
+def test_published_notices_are_told_from_their_siblings(spark):
+    gnu = "under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {
+        gnu.format("General", "3"): {"gpl", "gpl-3.0"},
+        gnu.format("General", "2"): {"gpl"},
+        gnu.format("Lesser General", "3"): {"gpl", "lgpl-3.0"},
+        gnu.format("Lesser General", "2.1"): {"gpl", "lgpl-2.1"},
+        gnu.format("Affero General", "3"): {"gpl", "agpl-3.0"},
+        f"{isc}, provided that the above copyright notice and this permission notice appear in all copies.": {"isc"},
+        f"{isc}.": set(),
+        creative.format(""): {"cc-by"},
+        creative.format("-NonCommercial"): {"cc-by-nc"},
+        creative.format("-NoDerivatives"): set(),
+    }
+    found = {i: set() for i in range(len(texts))}
+    for row in find_notices(table(spark, list(texts)), PHRASES + NOTICES).collect():
+        found[row.doc_id].add(row.label)
+    assert [*found.values()] == [*texts.values()]
+
+
 def test_likeness_estimates_the_share_of_common_shingles(spark):
     rng = random.Random(3)
     texts = [prose(rng, n) for n in (6, 20, 60, 300, 2000) for _ in range(6)]
