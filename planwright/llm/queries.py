@@ -9,13 +9,17 @@ from planwright.llm.byte_pair_encoding import decode_column, encode_column, load
 from planwright.llm.decontamination import find_benchmark_passages
 from planwright.llm.html_extraction import main_text_column
 from planwright.llm.language_id import fit_language_model, language_column
+from planwright.llm.lexical_search import rank_documents
 from planwright.llm.license_scan import NOTICES, PHRASES, find_notices, words_column
 from planwright.llm.simhash_dedup import simhash_components
+from planwright.llm.toxicity import fit_toxicity, toxicity_column
 from planwright.llm.virtual_slots import edit_map, place_records, slot_shares, store_map, with_slots
 from planwright.session import run_dir
 from planwright.sources import read_table
 
 TEST_FOLDS = 5  # one document in so many is held out of language training
+TOXICITY_FOLDS, HELD_OUT_FOLD = 4, 2  # one document in four is held out of the toxicity examples
+TOXIC_FROM = 0.3
 SHARDS = 24
 
 
@@ -108,3 +112,20 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How toxic every document is, judged by labelled examples outside the held-out fold."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % TOXICITY_FOLDS == HELD_OUT_FOLD
+    index = fit_toxicity(documents, read_table(spark, source_dir, "labels").where(~held_out))
+    judged = documents.select("doc_id", held_out.alias("held_out"), toxicity_column(F.col("text"), index).alias("found"))
+    score = F.col("found.score")
+    return judged.select(
+        "doc_id", "held_out", score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted"), "found.evidence"
+    )
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), top=50)
