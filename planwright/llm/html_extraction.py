@@ -37,6 +37,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # An item ends where the next one begins, unless a new list or table starts between them.
 ITEMS = {"li": "ul ol menu", "td": "table", "th": "table", "tr": "table", "dt": "dl", "dd": "dl"}
 TRAINING_PAGES = 600
+SEEN_TAGS = 100_000  # opening tags whose features a process remembers
 
 
 def leaf_blocks(html: str) -> list[tuple[str, frozenset[str]]]:
@@ -107,11 +108,17 @@ def _end_implied(stack: list, tag: str, leave) -> None:
             break
 
 
-@lru_cache(100_000)
+seen_tags: dict[tuple[str, str], frozenset[str]] = {}
+
+
 def _tag_features(tag: str, attributes: str) -> frozenset[str]:
-    names = " ".join(NAMES.findall(attributes)) if len(attributes) > 1 else ""
-    spaced = re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()
-    return frozenset([f"<{tag}>", *re.findall(r"[a-z]+", spaced)])
+    if (tag, attributes) not in seen_tags:
+        if len(seen_tags) >= SEEN_TAGS:
+            seen_tags.clear()
+        names = " ".join(NAMES.findall(attributes)) if len(attributes) > 1 else ""
+        spaced = re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()
+        seen_tags[tag, attributes] = frozenset([f"<{tag}>", *re.findall(r"[a-z]+", spaced)])
+    return seen_tags[tag, attributes]
 
 
 def _text_features(text: str, chars: list[int]) -> frozenset[str]:
