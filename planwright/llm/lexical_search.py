@@ -91,9 +91,12 @@ def _search(texts: DataFrame, wanted: dict[object, set[bytes]], top: int) -> Dat
     order = Window.partitionBy("number").orderBy(F.desc("score"), "first")
     best = cut_lineage(scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= top).drop("place"))
 
+    # Hashes of the best classes keep all other documents, and the window all but `top` members, out of the shuffle.
     inside = Window.partitionBy("length", "bag").orderBy(F.asc_nulls_last("doc"))
+    mark = F.xxhash64("length", "bag").alias("mark")
+    marks = F.broadcast(best.select(mark).distinct())  # at most `top` * QUERIES_AT_ONCE numbers
     listed = (
-        members.join(best.select("length", "bag").distinct(), ["length", "bag"])
+        members.join(marks, F.col("mark") == mark, "left_semi")
         .withColumn("place", F.row_number().over(inside))
         .where(F.col("place") <= top)
     )
