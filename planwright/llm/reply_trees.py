@@ -31,11 +31,20 @@ def unescape(text: str) -> str:
     return DISARMED.sub(r"\1\2\3", text)
 
 
+def one_line(role: str) -> str:
+    """An escaped role with its line breaks, and the backslashes before them, written out."""
+    return role.replace("\\", "\\\\").replace("\n", "\\n")
+
+
+def from_one_line(role: str) -> str:
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role)
+
+
 def format_turns(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
     """One conversation as text, and the (start, length) of every stretch to learn, in code points."""
     parts, mask, size = [], [], 0
     for role, text in turns:
-        head, body = f"{TURN_START}{escape(role)}\n", escape(text)
+        head, body = f"{TURN_START}{one_line(escape(role))}\n", escape(text)
         if role == LEARNT_ROLE:
             mask.append((size + len(head), len(body)))
         parts += [head, body, TURN_END]
@@ -48,7 +57,7 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     turns = []
     for turn in formatted.split(TURN_START)[1:]:
         head, _, body = turn.partition("\n")
-        turns.append((unescape(head), unescape(body.removesuffix(TURN_END))))
+        turns.append((unescape(from_one_line(head)), unescape(body.removesuffix(TURN_END))))
     return turns
 
 
@@ -156,13 +165,15 @@ def format_reply_trees(
     )
     rows = rows.groupBy("node").agg(F.min(F.struct("parent", "role", "text", "score")).alias("row")).select("node", "row.*")
     rows = cut_lineage(rows)
-    steps = reply_paths(rows).join(rows.select("node", "role", "text", "score"), "node")
+    steps = reply_paths(rows)
     ranked = Window.partitionBy("leaf.tree").orderBy(F.desc("branch_score"), "leaf.message")
-    scored = steps.groupBy("leaf").agg(F.avg("score").alias("branch_score"))
+    scored = steps.join(rows.select("node", "score"), "node").groupBy("leaf").agg(F.avg("score").alias("branch_score"))
     best = scored.withColumn("branch_rank", F.row_number().over(ranked)).where(F.col("branch_rank") <= branches)
     turn = F.struct((-F.col("distance")).alias("place"), "role", "text")
     turns = F.transform(F.sort_array(F.collect_list(turn)), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-    chosen = steps.drop("score").join(best, "leaf").groupBy("leaf", "branch_rank", "branch_score").agg(turns.alias("turns"))
+    # only the messages of chosen branches are joined with their texts
+    chosen = steps.join(best, "leaf").join(rows.select("node", "role", "text"), "node")
+    chosen = chosen.groupBy("leaf", "branch_rank", "branch_score").agg(turns.alias("turns"))
     written = chosen.withColumn("conversation", format_column(F.col("turns")))
     return written.select(
         F.col("leaf.tree").alias(tree_col),

@@ -18,10 +18,10 @@ CONNECTION_HEADERS = ["connection", "keep-alive", "proxy-authenticate", "proxy-a
 
 
 def canonical_url(url: Column) -> Column:
-    """The URL without scheme, leading "www.", default port, fragment and trailing slashes, host in lower case."""
+    """The URL without scheme, leading "www.", default port, fragment and slashes that end the path, host in lower case."""
     bare = F.regexp_replace(F.trim(url), r"(?i)^[a-z][a-z0-9+.-]*://(www\.)?|#.*$", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, r"^[^/?]*", 0)), r":(80|443)$", "")
-    return F.concat(host, F.regexp_replace(F.regexp_extract(bare, r"^[^/?]*(.*)$", 1), r"/+$", ""))
+    return F.concat(host, F.regexp_replace(F.regexp_extract(bare, r"^[^/?]*(.*)$", 1), r"^([^?]*?)/+(?=\?|$)", "$1"))
 
 
 def plain_headers(headers: Column) -> Column:
