@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planwright.functions.values import add_months_key, is_month, month_of, year_of
-from planwright.operators.planning import version_ancestors
+from planwright.operators.planning import member_attributes, version_ancestors
 from planwright.spec import AXES, CELL, DEFAULT_SPEC, CubeSpec
 
 # line: budget measure, outcome measure
@@ -29,11 +29,6 @@ def _zero(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(0.0))
 
 
-def member_attributes(dim: DataFrame, *columns: str) -> DataFrame:
-    """One row per member with the greatest non-NULL value of each attribute over its edges."""
-    return dim.groupBy(F.col("child_member").alias("member")).agg(*[F.max(c).alias(c) for c in columns])
-
-
 def forecast_versions(version_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
     """(version, current_month, previous_version) of every Production version; small, so it can be broadcast."""
     attributes = member_attributes(version_dim, "current_month", "previous_version", "version_type")

@@ -27,20 +27,20 @@ def _z(c: Column) -> Column:
 # ---------------------------------------------------------------- versions
 
 
+def member_attributes(dim: DataFrame, *columns: str) -> DataFrame:
+    """One row per member with the greatest non-NULL value of each attribute over its edges."""
+    return dim.groupBy(F.col("child_member").alias("member")).agg(*[F.max(c).alias(c) for c in columns])
+
+
 def version_attributes(version_dim: DataFrame) -> DataFrame:
-    """Distinct (version, current_month, previous_version, version_type)."""
-    return version_dim.select(
-        F.col("child_member").alias("version"), "current_month", "previous_version", "version_type"
-    ).distinct()
+    """(version, current_month, previous_version, version_type), one row per version even where its edges disagree."""
+    attributes = member_attributes(version_dim, "current_month", "previous_version", "version_type")
+    return attributes.withColumnRenamed("member", "version")
 
 
 def production_versions(version_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
     """(version, current_month) of Production versions, broadcast-ready."""
-    return (
-        version_dim.filter(F.col("version_type") == spec.production)
-        .select(F.col("child_member").alias("version"), F.col("current_month"))
-        .distinct()
-    )
+    return version_attributes(version_dim).filter(F.col("version_type") == spec.production).select("version", "current_month")
 
 
 def version_ancestors(version_dim: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def version_chain(cube: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
     The distinct codes are few (one Production version per month), so one ordered
     window over them is bounded by the calendar, not by the facts.
     """
-    pattern = r"^FC_([0-9]{4})_([0-9]{2})(_SIM_([0-9]{2}))?$"
+    pattern = r"^FC_([0-9]{4})_([0-9]{2})(_SIM_([0-9]{2}))?\z"
     codes = (
         cube.select(F.col("version_code").alias("version"))
         .filter(F.col("version").rlike(pattern))
@@ -147,7 +147,7 @@ def fixed_past(cube: DataFrame, version_dim: DataFrame, spec: CubeSpec = DEFAULT
     prod = F.broadcast(production_versions(version_dim, spec).withColumnRenamed("current_month", "_c"))
     coords = vals.join(prod, "version").filter(F.col("period") < F.col("_c")).drop("_c")
     chain = version_ancestors(version_dim)
-    attrs = version_attributes(version_dim).select(F.col("version").alias("ancestor"), F.col("current_month").alias("_acm")).distinct()
+    attrs = version_attributes(version_dim).select(F.col("version").alias("ancestor"), F.col("current_month").alias("_acm"))
     months = coords.select("version", "period").distinct()
     links = months.join(F.broadcast(chain), "version").join(F.broadcast(attrs), "ancestor", "left")
     pick = links.groupBy("version", "period").agg(

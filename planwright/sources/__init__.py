@@ -10,6 +10,7 @@ from planwright.sources.raw import (
     table_path,
 )
 from planwright.sources.tables import (
+    is_stored,
     materialize,
     read_materialized,
     replace_partition,
@@ -18,6 +19,7 @@ from planwright.sources.tables import (
 
 __all__ = [
     "CELL_SCHEMA",
+    "is_stored",
     "materialize",
     "read_cells",
     "read_dimension",

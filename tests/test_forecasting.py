@@ -65,9 +65,11 @@ def test_capacity_leaves_out_holidays_and_days_before_joining(spark):
 def test_repaired_cells_join_the_clean_ones_once(spark, data_root):
     folder = os.path.join(data_root, "odd")
     out_dir = run_dir(spark, "repair-test")
-    repaired = models.repair_and_merge(spark, folder, out_dir)
-    before = models.clean_and_quarantine(spark, out_dir)
-    after = models.clean_and_quarantine(spark, out_dir, "repaired_cells")
+    models.validate_and_split(spark, folder, f"{out_dir}/unrepaired")
+    before = models.clean_and_quarantine(spark, f"{out_dir}/unrepaired")
+    for _ in range(2):  # a second run starts afresh and adds nothing twice
+        repaired = models.repair_and_merge(spark, folder, out_dir)
+    after = models.clean_and_quarantine(spark, out_dir)
     assert repaired.count() > 0
     cell = list(RAW_CELL_COLUMNS[:6])
     good = repaired.where(~F.col("clash")).withColumnRenamed("measure", "measure_label").select(cell).distinct()

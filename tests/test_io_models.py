@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.errors import ParseException
@@ -124,6 +125,23 @@ def test_built_tables_are_replaced_in_place(spark, small_dir):
     assert stored.count() == jobs.build_dim_org(spark, small_dir).count() <= raw.count()
 
 
+def test_stored_models_have_one_lasting_place(spark, small_dir):
+    def tables():
+        root = tables_dir(spark).removeprefix("file:")
+        return {os.path.relpath(folder, root) for folder, _, files in os.walk(root) if any(f.endswith(".parquet") for f in files)}
+
+    for job in (jobs.rebuild_all_models, jobs.export_extract_files, jobs.validate_raw_cells, jobs.fixed_price_production):
+        rows = [tuple(r) for r in job(spark, small_dir).collect()]
+        stored = tables()
+        assert sorted(map(tuple, job(spark, small_dir).collect()), key=str) == sorted(rows, key=str)
+        assert tables() == stored
+    files = [(Path(folder, f), os.stat(Path(folder, f)).st_mtime_ns) for folder, _, names in os.walk(
+        f"{tables_dir(spark).removeprefix('file:')}/build_wide_cube") for f in names if f.endswith(".parquet")]
+    jobs.refresh_version_partition(spark, small_dir, "FC_2025_06").count()
+    kept = [path for path, written in files if path.exists() and path.stat().st_mtime_ns == written]
+    assert kept == [path for path, _ in files if "version=FC_2025_06/" not in str(path)]
+
+
 def test_csv_keeps_edge_spaces(spark, scratch):
     rows = spark.createDataFrame([("Group ", " lead"), ("", 'a "b", c')], "parent_member string, name string")
     write_dimension_csv(rows, f"{scratch}/csv")

@@ -225,3 +225,21 @@ def test_allocation_on_the_largest_tables(spark, data_root):
     values = {tuple(r[:5]): r[5] for r in source}
     for key, total in shares.items():
         assert total == pytest.approx(values[key])
+
+
+def test_edges_that_disagree_on_the_month_leave_one_row_per_cell(spark):
+    rows = [("2025-05", v, "P", "O", "R", "Fixed Revenue (Cumulative)", x)
+            for v, x in [("V05", "100"), ("V06", "110"), ("V07", "120")]]
+    edges = [*CHAIN, ("V07", "2025-06", "V05", "Production"), ("V06", None, None, "Production")]
+    for rule, count in ((planning.fixed_past, 2), (planning.fixed_price_production, 4)):
+        out = rule(cube_of(spark, rows), B.versions(spark, [(v, m or "", p, t) for v, m, p, t in edges])).collect()
+        assert len(out) == count
+        # of V07's months the greatest counts, and of its predecessors V06
+        assert {r["value"] for r in out if r["version"] == "V07" and r["period"] == "2025-05"} == {100.0}
+
+
+def test_a_version_code_ends_where_it_ends(spark):
+    codes = ["FC_2025_06", "FC_2025_06\n", "FC_2025_06_SIM_01", "FC_2025_06_SIM_01\n", " FC_2025_06"]
+    rows = [("2025-05", code, "P", "O", "R", "T&M Revenue", "1") for code in codes]
+    found = planning.version_chain(B.cells(spark, rows)).collect()
+    assert {r["version"] for r in found} == {"FC_2025_06", "FC_2025_06_SIM_01"}
