@@ -223,29 +223,37 @@ def project_backlog(pivot: DataFrame, project_dim: DataFrame, version_dim: DataF
     )
 
 
-def staffing_load(
-    pivot: DataFrame, resource_dim: DataFrame, org_dim: DataFrame, holidays: DataFrame, spec: CubeSpec = DEFAULT_SPEC
-) -> DataFrame:
-    """Booked and absent days of each person and month against the working days they have."""
+def person_load(pivot: DataFrame, org_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
+    """(version, resource, period, booked, absent): days on projects and days away, where there are any."""
     booked = F.when(~F.col("project").eqNullSafe(spec.leave), F.col("days_booked"))
     absent = F.when(F.col("project") == spec.leave, F.col("absence_days"))
-    load = (
-        booked_on_units(pivot, org_dim)
+    return (
+        booked_on_units(pivot, org_dim, spec)
         .groupBy("version", "resource", "period")
         .agg(F.sum(booked).alias("booked"), F.sum(absent).alias("absent"))
         .where(F.coalesce("booked", "absent").isNotNull())
     )
+
+
+def people_with_country(resource_dim: DataFrame, org_dim: DataFrame) -> DataFrame:
+    """(resource, start_date, end_date, org_unit, country) of everyone with a start date; end_date is NULL if open."""
     units = member_attributes(org_dim, "country").withColumnRenamed("member", "unit")
-    people = (
+    return (
         member_attributes(resource_dim, "start_date", "end_date", "org_unit")
         .where(F.col("start_date") != "")
         .join(F.broadcast(units), F.col("org_unit") == F.col("unit"), "left")
-        .select("member", "start_date", F.when(F.col("end_date") != "", F.col("end_date")).alias("end_date"), "country")
+        .select(
+            F.col("member").alias("resource"), "start_date", F.when(F.col("end_date") != "", F.col("end_date")).alias("end_date"),
+            "org_unit", "country",
+        )
     )
+
+
+def with_capacity(rows: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add the working days of `period` between start_date and end_date, without the country's holidays."""
     free = holidays.groupBy("country", F.date_format("holiday_date", "yyyy-MM").alias("period")).agg(
         F.collect_set(F.col("holiday_date").cast("date")).alias("free")
     )
-    rows = load.join(people, F.col("resource") == F.col("member")).join(F.broadcast(free), ["country", "period"], "left")
     first = F.try_to_date(F.concat("period", F.lit("-01")))
     works = F.filter(
         F.sequence(first, F.last_day(first)),
@@ -255,8 +263,23 @@ def staffing_load(
         & ~F.coalesce(F.array_contains("free", day), F.lit(False)),
     )
     capacity = F.when(first.isNotNull(), F.size(works)).otherwise(F.lit(0))
-    return rows.select(
-        "version", "resource", "period", _zero("booked").alias("booked"), _zero("absent").alias("absent"), capacity.alias("capacity")
+    return rows.join(F.broadcast(free), ["country", "period"], "left").withColumn("capacity", capacity).drop("free")
+
+
+def months_of_people(months: DataFrame, resource_dim: DataFrame, org_dim: DataFrame, holidays: DataFrame) -> DataFrame:
+    """(version, org, period, resource, capacity): everyone of the unit for every (version, org, period) asked for."""
+    people = people_with_country(resource_dim, org_dim)
+    capacity = with_capacity(months.select("org", "period").distinct().join(people, F.col("org") == F.col("org_unit")), holidays)
+    return months.join(capacity.select("org", "period", "resource", "capacity"), ["org", "period"])
+
+
+def staffing_load(
+    pivot: DataFrame, resource_dim: DataFrame, org_dim: DataFrame, holidays: DataFrame, spec: CubeSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Booked and absent days of each person and month against the working days they have."""
+    rows = person_load(pivot, org_dim, spec).join(people_with_country(resource_dim, org_dim), "resource")
+    return with_capacity(rows, holidays).select(
+        "version", "resource", "period", _zero("booked").alias("booked"), _zero("absent").alias("absent"), "capacity"
     ).withColumn("overbooked", F.greatest(F.col("booked") + F.col("absent") - F.col("capacity"), F.lit(0.0)))
 
 

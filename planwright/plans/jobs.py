@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwright.functions.values import is_month
-from planwright.operators import conform, forecasting, hierarchy, planning, quality, query, wide
+from planwright.operators import (
+    allocation, conform, forecasting, hierarchy, planning, quality, query, reviews, totals, versions, wide,
+)
 from planwright.operators.ranking import top_rows
-from planwright.session import tables_dir
+from planwright.session import run_dir, tables_dir
 from planwright.sources import materialize, read_cells, read_dimension, read_materialized, read_table
 from planwright.spec import DEFAULT_SPEC, DIMENSION_TABLES, RAW_TABLES
 
@@ -617,3 +619,64 @@ def repair_raw_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     from planwright.plans.models import repair_and_merge
 
     return repair_and_merge(spark, source_dir)
+
+
+# ---------------------------------------------------------------- dealing out, consolidation and reviews
+
+
+def budget_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Budgets entered for a whole company or year, dealt to the units and months below in proportion to production."""
+    return allocation.spread_budgets(cube(spark, source_dir), _dim(spark, source_dir, "org"))
+
+
+def staffing_proposal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which idle people take over planned work that nobody is named for, per forecast, unit and month."""
+    return allocation.propose_staffing(
+        _pivot(spark, source_dir), _dim(spark, source_dir, "resource"), _dim(spark, source_dir, "org"),
+        _dim(spark, source_dir, "version"), read_table(spark, source_dir, "public_holidays"),
+    )
+
+
+def consolidate_all_axes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue, days and day rate of every combination of organisation, project and resource nodes, kept as a table."""
+    return _stored(totals.consolidate_axes(_pivot(spark, source_dir), _raw_dims(spark, source_dir)), "consolidated_axes")
+
+
+def check_leaf_total_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored totals that sit beside leaf cells they summarise, where a plain sum would count the same work twice."""
+    return totals.leaf_total_mix(cube(spark, source_dir), _raw_dims(spark, source_dir))
+
+
+def revision_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each unit's revenue forecast for the year moved since the previous forecast."""
+    return reviews.revision_bridge(_pivot(spark, source_dir), _version_dim(spark, source_dir), _dim(spark, source_dir, "org"))
+
+
+def assignment_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From when to when each person works on a project without a break, and how long they are free afterwards."""
+    return reviews.assignment_periods(_pivot(spark, source_dir), _dim(spark, source_dir, "org")).select(
+        "version", "resource", "project", "first_month", "last_month", "months", "days", "free_months"
+    )
+
+
+def unusual_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly values far outside what the same team plans, to catch wrong entries."""
+    return reviews.unusual_values(cube(spark, source_dir), _dim(spark, source_dir, "org"))
+
+
+def store_version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each forecast version stored as its changes against the version before."""
+    return versions.store_all_versions(cube(spark, source_dir), _version_dim(spark, source_dir), tables_dir(spark))
+
+
+def stream_node_totals(spark: SparkSession, source_dir: str, place: str | None = None) -> DataFrame:
+    """Monthly totals of every organisation node, from the cell files read as a stream.
+
+    Given the `place` of an earlier run, only files that arrived since then are read.
+    """
+    from planwright.streaming import read_node_totals, start_node_totals
+
+    place = place or run_dir(spark, "node-totals")
+    dims = [_dim(spark, source_dir, name) for name in ("org", "measure")]
+    start_node_totals(spark, f"{source_dir.rstrip('/')}/cube_cells*.parquet", *dims, place).awaitTermination()
+    return read_node_totals(spark, place)

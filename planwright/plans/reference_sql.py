@@ -87,6 +87,15 @@ SQL_FILES: dict[str, str] = {
     "staffing_load": "booked_days_against_capacity.sql",
     "stored_total_drift_by_member": "stored_totals_against_members.sql",
     "repair_raw_cells": "mended_cells.sql",
+    "assignment_periods": "work_without_a_break.sql",
+    "unusual_values": "values_far_from_the_team.sql",
+    "store_version_changes": "changes_since_base_version.sql",
+    "consolidate_all_axes": "yearly_node_combinations.sql",
+    "check_leaf_total_mix": "totals_beside_leaves.sql",
+    "stream_node_totals": "org_node_monthly_totals.sql",
+    "revision_bridge": "why_revenue_moved.sql",
+    "budget_spread": "budget_parts.sql",
+    "staffing_proposal": "idle_people_for_open_work.sql",
 }
 
 
