@@ -53,11 +53,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def shingle_hashes(words: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for every run of SHINGLE_WORDS words."""
-    count = max(0, words.size - SHINGLE_WORDS + 1)
+def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """One 64-bit hash for every run of `size` words."""
+    count = max(0, words.size - size + 1)
     sums = np.zeros(count, np.uint64)
-    for i in range(SHINGLE_WORDS):
+    for i in range(size):
         sums *= np.uint64(HASH_BASE)
         sums += words[i : i + count]
     return mix(sums)
@@ -103,15 +103,23 @@ class BenchmarkIndex:
         self.threshold = threshold
         hashes = WordHashes()
         self.items = []  # id, distinct shingles in order, how often each occurs
+        self.short: dict[int, dict[int, list[int]]] = {}  # by number of words: the hash of a whole item, and its items
         for item_id, text in items:
-            found = shingle_hashes(hashes.of(text or ""))
+            words = hashes.of(text or "")
+            found = shingle_hashes(words)
             if found.size:
                 self.items.append((item_id, *np.unique(found, return_counts=True)))
+            elif words.size:
+                whole = shingle_hashes(words, words.size)
+                self.short.setdefault(words.size, {}).setdefault(int(whole[0]), []).append(len(self.items))
+                self.items.append((item_id, whole[:0], np.zeros(0, np.int64)))
         nothing = np.zeros(0, np.uint64)
         known, holders = np.unique(np.concatenate([nothing, *(x[1] for x in self.items)]), return_counts=True)
         marks, owners = [nothing], [np.zeros(0, np.int64)]
         for number, (_, wanted, counts) in enumerate(self.items):
             total = int(counts.sum())
+            if not total:
+                continue
             lacking = total - max(1, math.ceil(threshold * total - 1e-9))
             rarest = np.argsort(holders[np.searchsorted(known, wanted)], kind="stable")
             enough = int(np.searchsorted(np.cumsum(counts[rarest]), lacking, side="right")) + 1
@@ -147,6 +155,13 @@ class BenchmarkIndex:
             similarity, run = best_run(around, wanted, counts, self.threshold)
             if similarity:
                 best[number, item] = similarity, first + run - start
+        for size, items in self.short.items():
+            whole = shingle_hashes(np.concatenate(texts), size)
+            for place in np.flatnonzero(np.isin(whole, np.array([*items], np.uint64))).tolist():
+                number = int(np.searchsorted(ends, place, side="right"))
+                if place + size <= ends[number]:
+                    for item in items[int(whole[place])]:
+                        best.setdefault((number, item), (1.0, place - int(ends[number]) + texts[number].size))
         return best
 
 
@@ -162,8 +177,9 @@ def find_benchmark_passages(
     """Every (document, item) where the document holds the item or a near copy of it.
 
     Returns (<id_col>, <item_col>, similarity, first_word): the highest similarity of a
-    passage to the item, at least `threshold`, and the passage's position in words. Items
-    of fewer than five words have no shingle and never match; null texts count as empty.
+    passage to the item, at least `threshold`, and the passage's position in words. An
+    item of fewer than five words is one shingle and must occur as it is; one without words
+    never matches. Null texts count as empty.
     Repeated document rows give repeated results. Nothing is shuffled: each text is
     searched where it is read, for ITEMS_AT_ONCE items at a time.
     """

@@ -123,6 +123,17 @@ def test_benchmark_passages_are_found_and_other_documents_kept(spark):
     assert find_benchmark_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_items_shorter_than_a_shingle_must_occur_as_they_are(spark):
+    texts = ["Two words", "two, words two words!", "words two", "two", None, "", "x two\nwords y", "all of these four words", "these four"]
+    items = [(1, "two words"), (2, "Of these FOUR words"), (3, "--"), (4, "two words"), (5, "all of these four words")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = find_benchmark_passages(table(spark, texts).coalesce(1), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {
+        (0, 1, 0), (0, 4, 0), (1, 1, 0), (1, 4, 0), (6, 1, 1), (6, 4, 1), (7, 2, 1), (7, 5, 0)
+    }
+    assert {r.similarity for r in found} == {1.0}
+
+
 def test_every_passage_as_similar_as_the_threshold_is_found(spark):
     rng = random.Random(12)
 
