@@ -292,12 +292,12 @@ def member_total_drift(
     members below the all-bookings project. Each cell is read once and sent to the totals it
     belongs to, where one aggregation meets the stored value.
     """
-    cells = (
-        cube.join(F.broadcast(measures.select("measure").distinct()), "measure", "left_semi")
-        .groupBy(*AXES)
-        .agg(F.max("value_num").alias("value"))
-    )
-    above = org_links.groupBy(F.col("leaf").alias("_leaf")).agg(F.collect_set("node").alias("nodes"))
+    additive = cube.join(F.broadcast(measures.select("measure").distinct()), "measure", "left_semi")
+    cells = additive.groupBy(*AXES).agg(F.max("value_num").alias("value"))
+    # cells only go to organisations that have stored totals at all
+    holders = additive.join(F.broadcast(org_links.select(F.col("node").alias("org")).distinct()), "org", "left_semi").select("org").distinct()
+    links = org_links.join(F.broadcast(holders), F.col("node") == F.col("org"), "left_semi")
+    above = links.groupBy(F.col("leaf").alias("_leaf")).agg(F.collect_set("node").alias("nodes"))
     parents = org_dim.where(F.col("parent_member") != "").select(F.col("parent_member").alias("_total")).distinct()
     leaf_projects = bookings.select(F.col("member").alias("_booking")).distinct()
     marked = (

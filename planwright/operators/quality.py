@@ -329,39 +329,37 @@ def preview_rows(tables: dict[str, DataFrame], n: int = 10) -> DataFrame:
         )
     return reduce(DataFrame.unionByName, parts)
 
+
 def stored_total_drift(cube: DataFrame, non_additive: tuple[str, ...]) -> DataFrame:
     """Stored year and month-to-date cells beside the sum of the month cells they stand for.
 
-    Each month's value (the largest of its cells) is sent to its year node and to
-    every `YYYY-KK_YTD` node from its own month to December; the stored cells are
-    keyed on the same nodes, and one aggregation lines both up, so no join is
-    needed. Only additive measures are compared. One row per stored node of a cell
-    and measure: stored value, computed sum, months summed and the drift.
+    Only additive measures are compared. Cells come together per year, where there are at
+    most 12 months, 12 month-to-date nodes and the year itself; each stored node then sums the
+    months it covers. One row per stored node of a cell and measure: stored value (the
+    largest), computed sum, months summed and the drift.
     """
     cell = ["version", "project", "org", "resource", "measure"]
     additive = ~F.col("measure").isin(*non_additive) if non_additive else F.lit(True)
-    months = cube.filter((F.length("period") == 7) & additive).groupBy(*cell, "period").agg(
-        F.max("value_num").alias("_v")
-    )
-    month_no = F.substring("period", 6, 2).try_cast("int")
-    year = F.substring("period", 1, 4)
-    ytd_nodes = F.transform(F.sequence(month_no, F.lit(12)), lambda k: F.format_string("%s-%02d_YTD", year, k))
-    sent = months.filter(month_no.between(1, 12)).select(
-        *cell, F.explode(F.concat(F.array(year), ytd_nodes)).alias("_node"), "_v",
-        F.lit(None).cast("double").alias("_stored"), F.lit(1).alias("_month"), F.lit(False).alias("_is_stored"),
-    )
-    stored_node = F.col("period").rlike(r"^[0-9]{4}$") | F.col("period").rlike(r"^[0-9]{4}-[0-9]{2}_YTD$")
-    stored = cube.filter(stored_node & additive).select(
-        *cell, F.col("period").alias("_node"), F.lit(None).cast("double").alias("_v"),
-        F.col("value_num").alias("_stored"), F.lit(0).alias("_month"), F.lit(True).alias("_is_stored"),
+    is_month = F.length("period") == 7
+    is_stored = F.col("period").rlike(r"^[0-9]{4}(-[0-9]{2}_YTD)?\z")
+    values = cube.filter(additive & (is_month | is_stored)).groupBy(*cell, "period").agg(F.max("value_num").alias("value"))
+    nodes = F.sort_array(F.collect_list(F.struct("period", "value")))
+    years = values.groupBy(*cell, F.substring("period", 1, 4).alias("year")).agg(nodes.alias("nodes"))
+
+    def month(period: Column) -> Column:
+        return F.substring(period, 6, 2).try_cast("int")
+
+    months = F.filter("nodes", lambda n: (F.length(n["period"]) == 7) & month(n["period"]).between(1, 12))
+    stored = F.explode(F.filter("nodes", lambda n: F.length(n["period"]) != 7)).alias("node")
+    covered = F.filter("months", lambda n: month(n["period"]) <= F.coalesce(month(F.col("node.period")), F.lit(12)))
+    total = F.aggregate(
+        F.filter("covered", lambda n: n["value"].isNotNull()), F.lit(None).cast("double"),
+        lambda total, n: F.coalesce(total, F.lit(0.0)) + n["value"],
     )
-    out = sent.unionByName(stored).groupBy(*cell, "_node").agg(
-        F.max("_stored").alias("stored"), F.sum("_v").alias("computed"),
-        F.sum("_month").cast("bigint").alias("months"), F.max("_is_stored").alias("_has"),
-    ).filter("_has")
+    out = years.select(*cell, stored, months.alias("months")).select(*cell, "node", covered.alias("covered"))
     return out.select(
-        "version", "project", "org", "resource", "measure", F.col("_node").alias("period"), "stored", "computed",
-        "months", (F.col("stored") - F.col("computed")).alias("drift"),
+        *cell, F.col("node.period").alias("period"), F.col("node.value").alias("stored"), total.alias("computed"),
+        F.size("covered").cast("bigint").alias("months"), (F.col("node.value") - total).alias("drift"),
     )
 
 
