@@ -35,23 +35,44 @@ def slot_column(key: Column) -> Column:
 
 
 def with_slots(
-    records: DataFrame, id_col: str, key: Column, size: Column, shards: int, keep: tuple[str, ...] = ()
+    records: DataFrame, id_col: str, key: Column, size: Column, shards: int, keep: tuple[str, ...] = (),
+    current: dict[tuple[int, int], int] | None = None,
 ) -> DataFrame:
     """(<id_col>, <keep>, size, slot, part) of every record, without its other columns.
 
     Records with equal keys share a slot. Where one slot would outweigh the others, as when
-    one key holds a third of all rows, its records are spread over parts by their ids.
+    one key holds a third of all rows, its records are spread over parts by their ids. The
+    number of parts is a power of two and never falls below that of the `current` map, so
+    a slot that grows has each of its parts halved, and its records are not dealt out anew.
     """
     sized = cut_lineage(records.select(id_col, *keep, size.alias("size"), slot_column(key).alias("slot")))
     loads = sized.groupBy("slot").agg(F.sum("size").alias("load"))
     most = loads.agg(F.sum("load")).first()[0] or 0
     limit = max(1, most // (shards * PARTS_PER_SHARD))
-    heavy = loads.where(F.col("load") > limit).select("slot", F.ceil(F.col("load") / limit).cast("int").alias("parts"))
+    needed = F.pow(F.lit(2), F.ceil(F.log2(F.col("load") / limit))).cast("int")
+    split = records.sparkSession.createDataFrame(list(_parts(current or {}).items()), "slot int, parts int")
+    heavy = loads.where(F.col("load") > limit).select("slot", needed.alias("parts")).unionByName(split)
+    heavy = heavy.groupBy("slot").agg(F.max("parts").alias("parts"))
     part = F.pmod(F.xxhash64(F.lit(1), F.col(id_col)), F.coalesce("parts", F.lit(1))).cast("int")
     # at most SLOTS rows on the right
     return sized.join(F.broadcast(heavy), "slot", "left").withColumn("part", part).drop("parts")
 
 
+def _parts(current: dict[tuple[int, int], int]) -> dict[int, int]:
+    """Slot -> number of parts, for the slots that a map splits."""
+    last: dict[int, int] = {}
+    for slot, part in current:
+        last[slot] = max(part, last.get(slot, 0))
+    return {slot: 1 << part.bit_length() for slot, part in last.items() if part}
+
+
+def _shard_before(current: dict[tuple[int, int], int], slot: int, part: int) -> int:
+    """The shard that held these records: that of the part, or of the one it was halved from; -1 if none."""
+    while part and (slot, part) not in current:
+        part -= 1 << (part.bit_length() - 1)
+    return current.get((slot, part), -1)
+
+
 def slot_shares(slotted: DataFrame) -> list[SlotShare]:
     """Bytes and rows per slot and part: at most SLOTS plus a few hundred entries, whatever the input."""
     loads = slotted.groupBy("slot", "part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
@@ -68,7 +89,7 @@ def edit_map(shares: list[SlotShare], shards: int, current: dict[tuple[int, int]
     load = [0] * shards
     placed, moving = [], []
     for share in sorted(shares, key=lambda s: (-s.bytes, s.slot, s.part)):
-        shard = (current or {}).get((share.slot, share.part), -1)
+        shard = _shard_before(current or {}, share.slot, share.part)
         if 0 <= shard < shards and load[shard] + share.bytes <= fair:
             load[shard] += share.bytes
             placed.append(replace(share, shard=shard))

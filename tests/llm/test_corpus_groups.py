@@ -82,6 +82,29 @@ def test_slots_balance_bytes_and_move_little(spark):
     assert with_slots(records.limit(0), "id", F.col("key"), F.col("n"), 4).count() == 0
 
 
+def test_a_split_slot_keeps_its_records_when_it_grows(spark):
+    def records(rows):  # every other record has the same key
+        return spark.range(rows).select("id", F.when(F.col("id") % 2 == 1, F.col("id")).alias("key"), F.lit(10).alias("n"))
+
+    def shard_of(slotted, shards, current=None):
+        placed = edit_map(slot_shares(slotted), shards, current)
+        at = {(s.slot, s.part): s.shard for s in placed}
+        return at, {r.id: at[r.slot, r.part] for r in slotted.collect()}
+
+    first, before = shard_of(with_slots(records(4000), "id", F.col("key"), F.col("n"), 4), 4)
+    assert len({part for _, part in first}) == 16
+    same, unmoved = shard_of(with_slots(records(4000), "id", F.col("key"), F.col("n"), 4, current=first), 4, first)
+    assert sum(before[i] != unmoved[i] for i in before) < 400
+    # more shards would ask for 20 parts: each of the 16 is halved, and about a fifth of the records move
+    grown = with_slots(records(4000), "id", F.col("key"), F.col("n"), 5, current=first)
+    second, after = shard_of(grown, 5, first)
+    assert len({part for _, part in second}) == 32
+    assert sum(before[i] != after[i] for i in before) < 0.3 * len(before)
+    # fewer shards would ask for fewer parts: those of the map stay
+    fewer = with_slots(records(4000), "id", F.col("key"), F.col("n"), 2, current=second)
+    assert fewer.agg(F.max("part")).first()[0] == 31
+
+
 def test_escaping_is_reversible():
     rng = random.Random(1)
     for _ in range(3000):
