@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from planwright.functions.values import is_month
 from planwright.operators import (
-    allocation, conform, forecasting, hierarchy, planning, quality, query, reviews, totals, versions, wide,
+    allocation, conform, forecasting, hierarchy, merged_totals, planning, quality, query, reviews, totals, versions, wide,
 )
 from planwright.operators.ranking import top_rows
 from planwright.session import run_dir, tables_dir
@@ -669,6 +669,14 @@ def store_version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return versions.store_all_versions(cube(spark, source_dir), _version_dim(spark, source_dir), tables_dir(spark))
 
 
+def merge_total_changes(spark: SparkSession, source_dir: str, place: str | None = None) -> DataFrame:
+    """Stored monthly totals of every organisation node, moved by what has changed in the cells since the last run."""
+    place = place or f"{tables_dir(spark)}/merged_totals"
+    return merged_totals.refresh_totals(
+        cube(spark, source_dir), _dim(spark, source_dir, "org"), _dim(spark, source_dir, "measure"), place
+    )
+
+
 def stream_node_totals(spark: SparkSession, source_dir: str, place: str | None = None) -> DataFrame:
     """Monthly totals of every organisation node, from the cell files read as a stream.
 

@@ -93,6 +93,7 @@ SQL_FILES: dict[str, str] = {
     "consolidate_all_axes": "yearly_node_combinations.sql",
     "check_leaf_total_mix": "totals_beside_leaves.sql",
     "stream_node_totals": "org_node_monthly_totals.sql",
+    "merge_total_changes": "org_node_monthly_totals.sql",
     "revision_bridge": "why_revenue_moved.sql",
     "budget_spread": "budget_parts.sql",
     "staffing_proposal": "idle_people_for_open_work.sql",
