@@ -21,7 +21,7 @@ PHRASES = [
     ("gpl", "general public license"),
     ("reserved", "all rights reserved"),
 ]
-# Standard notices of common licences: label, words. Pairs joined by "_" tell a notice from
+# Standard notices of common licences, and the titles that open their full texts: label, words. Pairs joined by "_" tell a notice from
 # others that share most of its words, so a span must hold all of them.
 NOTICES = [
     (
@@ -29,13 +29,26 @@ NOTICES = [
         "under the terms of the gnu_affero general public license "
         "as published by the free software foundation either version_3",
     ),
-    ("apache-2.0", "licensed under the apache license version 2 0"),
+    ("agpl-3.0", "gnu_affero general public license version_3_19 november 2007"),
+    ("apache-2.0", "licensed under the apache license version_2_0"),
+    ("apache-2.0", "apache license version_2_0 january 2004"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    (
+        "bsd-3-clause",
+        "may be used to endorse or promote products derived from this software without specific prior written permission",
+    ),
     ("cc-by", "creative commons attribution_4_0 international"),
     ("cc-by-nc", "creative commons attribution_noncommercial_4_0 international"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by-sa", "licensed under cc by sa 4 0"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3"),
+    ("gpl-2.0", "licensed under the gnu_general public license version_2"),
+    ("gpl-2.0", "gnu_general public license version_2_june 1991"),
+    (
+        "gpl-2.0",
+        "under the terms of the gnu_general public license as published by the free software foundation either version_2",
+    ),
+    ("gpl-3.0", "licensed under the gnu_general public license version_3"),
+    ("gpl-3.0", "gnu_general public license version_3_29 june 2007"),
     (
         "gpl-3.0",
         "under the terms of the gnu_general public license as published by the free software foundation either version_3",
@@ -45,19 +58,23 @@ NOTICES = [
         "permission to use copy modify and or distribute this software_for any purpose with or without fee "
         "is hereby granted_provided that the above copyright notice and this permission notice appear in all copies",
     ),
+    ("lgpl-2.1", "gnu_lesser general public license version_2_1_february 1999"),
     (
         "lgpl-2.1",
         "under the terms of the gnu_lesser general public license "
         "as published by the free software foundation either version_2_1",
     ),
+    ("lgpl-3.0", "gnu_lesser general public license version_3_29 june 2007"),
     (
         "lgpl-3.0",
         "under the terms of the gnu_lesser general public license "
         "as published by the free software foundation either version_3",
     ),
+    ("mit", "licensed under the mit license"),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v_2_0"),
+    ("mpl-2.0", "mozilla public license version_2_0"),
     ("public-domain", "this is free and unencumbered software released into the public domain"),
 ]
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"

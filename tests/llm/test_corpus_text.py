@@ -72,7 +72,7 @@ def test_published_notices_are_told_from_their_siblings(spark):
     creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
     texts = {
         gnu.format("General", "3"): {"gpl", "gpl-3.0"},
-        gnu.format("General", "2"): {"gpl"},
+        gnu.format("General", "2"): {"gpl", "gpl-2.0"},
         gnu.format("Lesser General", "3"): {"gpl", "lgpl-3.0"},
         gnu.format("Lesser General", "2.1"): {"gpl", "lgpl-2.1"},
         gnu.format("Affero General", "3"): {"gpl", "agpl-3.0"},
@@ -81,6 +81,42 @@ def test_published_notices_are_told_from_their_siblings(spark):
         creative.format(""): {"cc-by"},
         creative.format("-NonCommercial"): {"cc-by-nc"},
         creative.format("-NoDerivatives"): set(),
+        "Licensed under the MIT License.": {"mit"},
+        "Licensed under the ISC License.": set(),
+        "Licensed under the GNU General Public License, version 2": {"gpl", "gpl-2.0"},
+        "Licensed under the GNU General Public License, version 3": {"gpl", "gpl-3.0"},
+        "Licensed under the GNU Lesser General Public License, version 3": {"gpl"},
+        "Licensed under the Apache License, Version 2.0 (the \"License\")": {"apache-2.0"},
+        "Licensed under the Apache License, Version 1.1": set(),
+    }
+    found = {i: set() for i in range(len(texts))}
+    for row in find_notices(table(spark, list(texts)), PHRASES + NOTICES).collect():
+        found[row.doc_id].add(row.label)
+    assert [*found.values()] == [*texts.values()]
+
+
+def test_full_licence_texts_are_named_by_their_openings_and_clauses(spark):
+    gnu = "GNU {} PUBLIC LICENSE\n   Version {}\n\nCopyright (C) Free Software Foundation, Inc. Everyone is permitted to copy"
+    mit = """MIT License
+
+        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction"""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: 1. Redistributions of source code must retain the above copyright notice"""
+    third = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission."""
+    texts = {
+        gnu.format("GENERAL", "2, June 1991"): {"gpl", "gpl-2.0"},
+        gnu.format("GENERAL", "3, 29 June 2007"): {"gpl", "gpl-3.0"},
+        gnu.format("LESSER GENERAL", "2.1, February 1999"): {"gpl", "lgpl-2.1"},
+        gnu.format("LESSER GENERAL", "3, 29 June 2007"): {"gpl", "lgpl-3.0"},
+        gnu.format("AFFERO GENERAL", "3, 19 November 2007"): {"gpl", "agpl-3.0"},
+        "Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/": {"apache-2.0"},
+        "Mozilla Public License Version 2.0\n====\n1. Definitions": {"mpl-2.0"},
+        "Mozilla Public License Version 1.1": set(),
+        mit: {"mit"},
+        bsd: {"bsd"},
+        f"{bsd} {third}": {"bsd", "bsd-3-clause"},
     }
     found = {i: set() for i in range(len(texts))}
     for row in find_notices(table(spark, list(texts)), PHRASES + NOTICES).collect():
