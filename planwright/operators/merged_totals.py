@@ -22,7 +22,8 @@ from planwright.spec import AXES, DEFAULT_SPEC
 
 SLICE = ("version", "period", "measure")
 CELLS = "refresh int, " + ", ".join(f"{axis} string" for axis in AXES) + ", old_value double, value double"
-TOTALS = "refresh int, node string, version string, period string, measure string, total double, cells bigint"
+MONEY = "decimal(38,6)"  # doubles would leave a remainder where a number is added and taken off again
+TOTALS = f"refresh int, node string, version string, period string, measure string, total {MONEY}, cells bigint"
 REFRESHES = "refresh int, since int, rollup bigint, changed_cells bigint"
 
 
@@ -69,13 +70,18 @@ def cell_changes(cells: DataFrame, earlier: DataFrame | None) -> DataFrame:
 
 
 def total_moves(changes: DataFrame, links: DataFrame) -> DataFrame:
-    """By how much the changed cells move the total and the number of cells of each node above them."""
-    zero = F.lit(0.0)
-    moved = F.coalesce("value", zero) - F.coalesce("old_value", zero)
+    """By how much the changed cells move the total and the number of cells of each node above them.
+
+    Numbers are rounded to six decimals and added exactly.
+    """
+    new, old = (F.coalesce(F.col(c), F.lit(0.0)).cast(MONEY) for c in ("value", "old_value"))
+    moved = (new - old).cast(MONEY)
     cells = F.col("value").isNotNull().cast("bigint") - F.col("old_value").isNotNull().cast("bigint")
     per_unit = changes.groupBy("org", *SLICE).agg(F.sum(moved).alias("total"), F.sum(cells).alias("cells"))
     sums = [F.sum("total").alias("total"), F.sum("cells").alias("cells")]
-    return per_unit.join(links, F.col("org") == F.col("leaf")).groupBy("node", *SLICE).agg(*sums)
+    return per_unit.join(links, F.col("org") == F.col("leaf")).groupBy("node", *SLICE).agg(*sums).select(
+        "node", *SLICE, F.col("total").cast(MONEY).alias("total"), "cells"
+    )
 
 
 def read_totals(spark: SparkSession, place: str) -> DataFrame:
@@ -84,7 +90,7 @@ def read_totals(spark: SparkSession, place: str) -> DataFrame:
     if last is None:
         raise ValueError(f"no totals are stored below {place}")
     moves = _between(spark, place, "totals", TOTALS, last.since, last.refresh)
-    totals = moves.groupBy("node", *SLICE).agg(F.sum("total").alias("total"), F.sum("cells").alias("cells"))
+    totals = moves.groupBy("node", *SLICE).agg(F.sum("total").cast("double").alias("total"), F.sum("cells").alias("cells"))
     return totals.where(F.col("cells") > 0)
 
 

@@ -671,7 +671,7 @@ def store_version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merge_total_changes(spark: SparkSession, source_dir: str, place: str | None = None) -> DataFrame:
     """Stored monthly totals of every organisation node, moved by what has changed in the cells since the last run."""
-    place = place or f"{tables_dir(spark)}/merged_totals"
+    place = place or f"{tables_dir(spark)}/node_totals"
     return merged_totals.refresh_totals(
         cube(spark, source_dir), _dim(spark, source_dir, "org"), _dim(spark, source_dir, "measure"), place
     )

@@ -97,6 +97,13 @@ def test_a_stopped_refresh_leaves_no_trace(spark, refresh):
     assert totals == added_up(FIRST + [cell("W", "2")]) and (last.refresh, last.changed_cells) == (1, 1)
 
 
+def test_numbers_taken_off_again_leave_no_remainder(refresh):
+    small, large = [cell("U", "0.1"), cell("V", "0.2")], [cell("U", "123456789012.7", project=f"P{i}") for i in range(9)]
+    refresh(small + large)
+    totals, _ = refresh(small)
+    assert totals["Total", "V1", "2025-01", "T&M Revenue"] == (0.3, 2)
+
+
 def test_nothing_stored_is_an_error(spark):
     with pytest.raises(ValueError):
         read_totals(spark, run_dir(spark, "no-totals"))
