@@ -152,18 +152,58 @@ def duplicate_cells(cells: DataFrame) -> DataFrame:
 
 
 def rows_of_repeated_keys(df: DataFrame, keys) -> DataFrame:
-    """Rows whose `keys` tuple occurs more than once (a superset, made exact by the caller).
+    """Rows whose `keys` tuple occurs more than once (a superset, made exact by the caller)."""
+    return rows_of_keys(df, keys, repeated_key_bits(df, keys))
+
+
+def rows_of_keys(df: DataFrame, keys, bits: DataFrame) -> DataFrame:
+    """Rows whose `keys` tuple is in the bit map `bits` (a superset, made exact by the caller), found without a shuffle."""
+    return df.join(F.broadcast(bits), _block(keys)).where(_bit_is_set(keys)).select(*df.columns)
+
+
+def repeated_key_bits(df: DataFrame, keys) -> DataFrame:
+    """A bit map of the `keys` tuples that occur more than once, see `key_bits`.
 
     Each row is first reduced to a 64-bit hash of its keys and the hashes are counted:
     one long per row crosses the shuffle instead of the key columns, and a hot key
-    collapses map-side. Hash collisions only add candidates, which the exact grouping
-    that follows removes.
+    collapses map-side.
+    """
+    counts = df.groupBy(F.xxhash64(*keys).alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
+    return _bits_of_hashes(counts.filter(F.col("_n") > 1))
+
+
+def key_bits(df: DataFrame, keys) -> DataFrame:
+    """A bit map of the `keys` tuples of `df`: one of 2^28 bits is set for each.
+
+    It takes 32 MB at most, whatever the number of tuples, so it can be sent to every task
+    and large tables are searched for a few keys without a shuffle. A set bit may also stand for
+    other tuples, so what it finds is a superset.
     """
-    tagged = df.withColumn("_h", F.xxhash64(*keys))
-    hot = tagged.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(
-        F.col("_h").alias("_hot")
+    return _bits_of_hashes(df.select(F.xxhash64(*keys).alias("_h")))
+
+
+def _bits_of_hashes(hashes: DataFrame) -> DataFrame:
+    h = F.col("_h")
+    words = hashes.groupBy(_part(h, 12, 16).alias("_block"), _part(h, 6, 6).alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _part(h, 0, 6))).alias("_set")
     )
-    return tagged.join(cut_lineage(hot), F.col("_h") == F.col("_hot"), "left_semi").drop("_h")
+    blocks = words.groupBy("_block").agg(F.map_from_entries(F.collect_list(F.struct("_word", "_set"))).alias("_map"))
+    filled = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.coalesce(F.col("_map")[i], F.lit(0).cast("bigint")))
+    return cut_lineage(blocks.select("_block", filled.alias("_words")))
+
+
+def _part(h: Column, low: int, bits: int) -> Column:
+    return F.shiftrightunsigned(h, low).bitwiseAND(F.lit(2**bits - 1)).cast("int")
+
+
+def _block(keys) -> Column:
+    return F.col("_block") == _part(F.xxhash64(*keys), 12, 16)
+
+
+def _bit_is_set(keys) -> Column:
+    h = F.xxhash64(*keys)
+    word = F.get("_words", _part(h, 6, 6))
+    return F.coalesce(F.call_function("shiftright", word, _part(h, 0, 6)).bitwiseAND(F.lit(1)) == 1, F.lit(False))
 
 
 def classify_raw_cells(cells: DataFrame, dims: dict[str, DataFrame], placeholder: str = "~") -> DataFrame:

@@ -4,7 +4,9 @@ import pytest
 
 from planwright.operators import hierarchy
 from planwright.operators.conform import build_cube
-from planwright.operators.quality import check_accepted_values, check_not_null
+from planwright.operators.quality import (
+    check_accepted_values, check_not_null, duplicate_cells, rows_of_repeated_keys,
+)
 from planwright.session import cluster_settings
 from tests import builders as B
 
@@ -32,3 +34,25 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 160
     assert int(large["spark.sql.shuffle.partitions"]) == 1000 * 8 * 2
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def _large_joins(spark, build):
+    """Rows of a result, and how many of its joins sort and shuffle when no table counts as small enough to send around."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = build()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        return sorted(map(tuple, found.collect()), key=str), plan.count("SortMergeJoin")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_repeated_cells_are_found_without_shuffling_all_cells(spark):
+    # made up for the test: 200 single cells, one exact repeat, one conflict beside a missing value
+    rows = [("2025-01", "V", f"P{i}", "x", "R", "Revenue", "5") for i in range(200)]
+    rows += [rows[3], ("2025-01", None, "P", "x", "R", "Revenue", "7"), ("2025-01", None, "P", "x", "R", "Revenue", None)]
+    cells = B.cells(spark, rows)
+    found, joins = _large_joins(spark, lambda: rows_of_repeated_keys(cells, cells.columns[:6]))
+    assert found == sorted([rows[3], rows[3], *rows[-2:]], key=str) and joins == 0
+    kinds = {(r["booking_code"], r["rows"], r["kind"]) for r in duplicate_cells(cells).collect()}
+    assert kinds == {("P3", 2, "exact"), ("P", 2, "conflicting")}
