@@ -5,7 +5,7 @@ import pytest
 from planwright.operators import hierarchy
 from planwright.operators.conform import build_cube
 from planwright.operators.quality import (
-    check_accepted_values, check_not_null, duplicate_cells, rows_of_repeated_keys,
+    check_accepted_values, check_not_null, classify_raw_cells, duplicate_cells, rows_of_repeated_keys,
 )
 from planwright.session import cluster_settings
 from tests import builders as B
@@ -36,6 +36,9 @@ def test_cluster_settings_scale_with_input():
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
+AXES = ("period", "version", "project", "org", "resource")
+
+
 def _large_joins(spark, build):
     """Rows of a result, and how many of its joins sort and shuffle when no table counts as small enough to send around."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -56,3 +59,16 @@ def test_repeated_cells_are_found_without_shuffling_all_cells(spark):
     assert found == sorted([rows[3], rows[3], *rows[-2:]], key=str) and joins == 0
     kinds = {(r["booking_code"], r["rows"], r["kind"]) for r in duplicate_cells(cells).collect()}
     assert kinds == {("P3", 2, "exact"), ("P", 2, "conflicting")}
+
+
+def test_single_cells_are_checked_without_a_shuffle(spark):
+    # made up for the test
+    dims = {axis: B.edges(spark, [("", member, "1.0")]) for axis, member in zip(AXES, ("2025-01", "V", "P", "x", "R"))}
+    dims["measure"] = B.edges(spark, [("", "Revenue", "1.0"), ("", "Days", "1.0")])
+    cell = ("2025-01", "V", "P", "x", "R")
+    cells = B.cells(spark, [(*cell, "Revenue", "5"), (*cell, "Revenue", "5"), (*cell, "Days", "1"), (*cell, "Days", "2"), (*cell, " days", "3")])
+    found, joins = _large_joins(spark, lambda: classify_raw_cells(cells, dims))
+    reasons = [(row[5], row[7]) for row in found]
+    assert sorted(reasons, key=str) == sorted(
+        [("Revenue", None), ("Revenue", "repeated_row"), ("Days", "conflicting_cell"), ("Days", "conflicting_cell"), (" days", "unknown_member")], key=str)
+    assert joins == 2  # those among the repeated cells alone
