@@ -5,7 +5,7 @@ import pytest
 from planwright.operators import hierarchy
 from planwright.operators.conform import build_cube
 from planwright.operators.quality import (
-    check_accepted_values, check_not_null, classify_raw_cells, duplicate_cells, rows_of_repeated_keys,
+    check_accepted_values, check_not_null, classify_raw_cells, duplicate_cells, repair_cells, rows_of_repeated_keys,
 )
 from planwright.session import cluster_settings
 from tests import builders as B
@@ -61,7 +61,7 @@ def test_repeated_cells_are_found_without_shuffling_all_cells(spark):
     assert kinds == {("P3", 2, "exact"), ("P", 2, "conflicting")}
 
 
-def test_single_cells_are_checked_without_a_shuffle(spark):
+def test_single_cells_are_checked_and_mended_without_a_shuffle(spark):
     # made up for the test
     dims = {axis: B.edges(spark, [("", member, "1.0")]) for axis, member in zip(AXES, ("2025-01", "V", "P", "x", "R"))}
     dims["measure"] = B.edges(spark, [("", "Revenue", "1.0"), ("", "Days", "1.0")])
@@ -72,3 +72,5 @@ def test_single_cells_are_checked_without_a_shuffle(spark):
     assert sorted(reasons, key=str) == sorted(
         [("Revenue", None), ("Revenue", "repeated_row"), ("Days", "conflicting_cell"), ("Days", "conflicting_cell"), (" days", "unknown_member")], key=str)
     assert joins == 2  # those among the repeated cells alone
+    found, joins = _large_joins(spark, lambda: repair_cells(cells, dims))
+    assert [row[7:] for row in found] == [("Days", 3.0, "label", True)] and joins == 1
