@@ -120,6 +120,17 @@ def test_any_version_is_rebuilt_from_stored_changes(spark):
         versions.store_new_version(later, "V3", None, place)
 
 
+def test_versions_are_compared_in_one_shuffle_of_their_cells(spark):
+    dim = B.versions(spark, [("V1", "2025-01", "", "Production"), ("V2", "2025-02", "V1", "Production"), ("S1", "2025-01", "V1", "Simulation")])
+    cube = cube_of(spark, [cell("2025-01", 1), cell("2025-01", 3), cell("2025-01", 2, version="V2"), cell("2025-02", 3, version="V2")])
+    changes = versions.version_changes(versions.version_cells(cube), versions.version_bases(dim))
+    plan = changes._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert sum("Exchange hashpartitioning" in line and "period" in line for line in plan) == 1
+    assert {(r.version, r.period, r.change, r.old_value, r.value) for r in changes.collect()} == {
+        ("V1", "2025-01", "added", None, 3.0), ("V2", "2025-01", "changed", 3.0, 2.0), ("V2", "2025-02", "added", None, 3.0),
+        ("S1", "2025-01", "removed", 3.0, None)}
+
+
 def test_the_bridge_leads_from_the_previous_forecast_to_the_current_one(spark):
     def work(version, project, revenue, days):
         return [cell("2025-05", revenue, version, project), *([cell("2025-05", days, version, project, measure="T&M Days Produced")] if days else [])]
