@@ -381,12 +381,17 @@ def stored_total_drift(cube: DataFrame, non_additive: tuple[str, ...]) -> DataFr
     most 12 months, 12 month-to-date nodes and the year itself; each stored node then sums the
     months it covers. One row per stored node of a cell and measure: stored value (the
     largest), computed sum, months summed and the drift.
+
+    One shuffle by cell serves both steps. They take more room than the shuffled cells, so the
+    partitions are smaller than the session's others.
     """
     cell = ["version", "project", "org", "resource", "measure"]
     additive = ~F.col("measure").isin(*non_additive) if non_additive else F.lit(True)
     is_month = F.length("period") == 7
     is_stored = F.col("period").rlike(r"^[0-9]{4}(-[0-9]{2}_YTD)?\z")
-    values = cube.filter(additive & (is_month | is_stored)).groupBy(*cell, "period").agg(F.max("value_num").alias("value"))
+    parts = 4 * int(cube.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = cube.filter(additive & (is_month | is_stored)).select(*cell, "period", "value_num").repartition(parts, *cell)
+    values = met.groupBy(*cell, "period").agg(F.max("value_num").alias("value"))
     nodes = F.sort_array(F.collect_list(F.struct("period", "value")))
     years = values.groupBy(*cell, F.substring("period", 1, 4).alias("year")).agg(nodes.alias("nodes"))
 

@@ -6,6 +6,7 @@ from planwright.operators import hierarchy
 from planwright.operators.conform import build_cube
 from planwright.operators.quality import (
     check_accepted_values, check_not_null, classify_raw_cells, duplicate_cells, repair_cells, rows_of_repeated_keys,
+    stored_total_drift,
 )
 from planwright.session import cluster_settings
 from tests import builders as B
@@ -74,3 +75,11 @@ def test_single_cells_are_checked_and_mended_without_a_shuffle(spark):
     assert joins == 2  # those among the repeated cells alone
     found, joins = _large_joins(spark, lambda: repair_cells(cells, dims))
     assert [row[7:] for row in found] == [("Days", 3.0, "label", True)] and joins == 1
+
+
+def test_stored_totals_meet_their_months_in_one_shuffle(spark):
+    rows = [(p, "V", "P", "x", "R", "T&M Revenue", v) for p, v in (("2025-01", "1"), ("2025-01", "2"), ("2025-02", "3"), ("2025", "9"))]
+    drift = stored_total_drift(build_cube(B.cells(spark, rows)), ())
+    plan = drift._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert [(r.period, r.stored, r.computed, r.months) for r in drift.collect()] == [("2025", 9.0, 5.0, 2)]
