@@ -1,9 +1,9 @@
 """The monthly wide table: pivot, enrich with attributes, derive, accumulate year to date.
 
-Plan shape: one partial-then-final hash aggregate for the pivot (duplicates collapse
-map-side), broadcast joins to the bounded period and version lookups, a planner-chosen
-join to the project lookup, and one window over the cell and year shared by all
-eight running sums.
+Plan shape: one shuffle brings the months and measures of a cell together while they are
+still narrow rows. The pivot, broadcast joins to the bounded period and version lookups, a
+planner-chosen join to the project lookup, and one window over the cell and year shared by
+all eight running sums follow in the same partitions.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from planwright.functions import derived as D
 from planwright.functions.values import is_month, month_of, year_of
+from planwright.session import partitions_for
 from planwright.spec import CELL, DEFAULT_SPEC, WIDE_KEYS, CubeSpec
 
 PROJECT_ATTRS = {
@@ -48,7 +49,7 @@ def pivot_measures(cube: DataFrame, keys=WIDE_KEYS, spec: CubeSpec = DEFAULT_SPE
     """Tall to wide in one aggregate: the largest value of each listed measure per key.
 
     A key whose rows hold only unlisted measures still gives a row, all NULL.
-    Conditional maxima need one shuffle, where `pivot()` would need two.
+    Conditional maxima need one shuffle at most, where `pivot()` would need two.
     """
     aggs = [
         F.max(F.when(F.col("measure") == label, F.col("value_num"))).alias(column)
@@ -57,9 +58,17 @@ def pivot_measures(cube: DataFrame, keys=WIDE_KEYS, spec: CubeSpec = DEFAULT_SPE
     return cube.groupBy(*keys).agg(*aggs)
 
 
-def wide_pivot(cube: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
-    """Monthly cells of the tall cube pivoted to one row per month and cell."""
-    return pivot_measures(cube.filter(is_month("period")), WIDE_KEYS, spec)
+def wide_pivot(cube: DataFrame, spec: CubeSpec = DEFAULT_SPEC, together: tuple[str, ...] = CELL,
+               in_order: bool = False) -> DataFrame:
+    """Monthly cells of the tall cube pivoted to one row per month and cell.
+
+    Rows that agree in the `together` columns, some of the cell's, meet in one partition, so
+    later steps by these columns need no shuffle. With `in_order`, each partition holds a
+    range of their values, which takes another pass over the cells.
+    """
+    months = cube.filter(is_month("period")).select(*WIDE_KEYS, "measure", "value_num")
+    deal = months.repartitionByRange if in_order else months.repartition
+    return pivot_measures(deal(partitions_for(cube), *together), WIDE_KEYS, spec)
 
 
 def project_lookup(project_dim: DataFrame) -> DataFrame:
@@ -184,11 +193,12 @@ def wide_ytd(enriched: DataFrame) -> DataFrame:
 
 
 def build_wide_cube(cube: DataFrame, project_dim: DataFrame, version_dim: DataFrame,
-                    period_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC) -> DataFrame:
+                    period_dim: DataFrame, spec: CubeSpec = DEFAULT_SPEC, in_order: bool = False) -> DataFrame:
     """The 64-column monthly table from the tall cube and three dimensions.
 
-    No leaf filter is applied: stored totals on other axes stay as their own members.
+    No leaf filter is applied: stored totals on other axes stay as their own members. With
+    `in_order`, each partition holds one version or a few, as a write by version needs them.
     """
-    enriched = enrich(wide_pivot(cube, spec), project_dim, version_dim, period_dim, spec)
+    enriched = enrich(wide_pivot(cube, spec, in_order=in_order), project_dim, version_dim, period_dim, spec)
     *sums, utilization_ytd = ytd_columns()
     return enriched.select(*enriched.columns, *sums, *theoretical_columns(spec), utilization_ytd)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import duckdb
 
@@ -65,3 +66,16 @@ def assert_same_rows(got, want, columns, rel=1e-9, abs_tol=1e-6):
                     assert math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol), f"{name}: {g} != {w}"
             else:
                 assert a == b, f"{name}: {g} != {w}"
+
+
+def cell_shuffles(df) -> list[str]:
+    """How the cells are dealt out: each shuffle in the plan by a coordinate of the cells."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange ((?:hash|range)partitioning\(.*)", plan)
+    return [x for x in dealt if re.search(r"(?<!\w)(period|version|project|org|resource|measure)#", x)]
+
+
+def from_files(df, place: str):
+    """The same rows read from files, whose size tells Spark that a table is small."""
+    df.write.mode("overwrite").parquet(place)
+    return df.sparkSession.read.parquet(place)

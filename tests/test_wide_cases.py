@@ -3,8 +3,10 @@
 import pytest
 
 from planwright.operators.conform import build_cube
-from planwright.operators.wide import build_wide_cube
+from planwright.operators.wide import build_wide_cube, enrich, wide_pivot, wide_theoretical, wide_ytd
+from planwright.session import partitions_for, run_dir
 from tests import builders as B
+from tests.compare import cell_shuffles, from_files
 
 V = "V_2025_06"
 
@@ -97,3 +99,16 @@ def test_last_ytd_equals_year_sum(spark):
     )
     dec = wide.filter("period = '2025-12'").first()
     assert dec["t_m_revenue_ytd"] == sum(10 * m for m in range(1, 13))
+
+
+def _tables(spark):
+    place = run_dir(spark, "wide-test")
+    cube = build_cube(B.cells(spark, [("2025-01", V, "PT", "ORG", "R1", "T&M Revenue", "5")]))
+    dims = B.projects(spark, [("ALL", "PT", "T&M", "1", "")]), B.versions(spark, [(V, "2025-06", "", "Production")])
+    return cube, *[from_files(dim, f"{place}/{i}") for i, dim in enumerate((*dims, B.months(spark, {"2025-01": 20})))]
+
+
+def test_versions_lie_together_when_the_table_is_stored(spark):
+    found = build_wide_cube(*_tables(spark), in_order=True)
+    [dealt] = cell_shuffles(found)
+    assert dealt.startswith("rangepartitioning(version#") and found.count() == 1
