@@ -1,6 +1,6 @@
 """Monthly totals of every organisation node, kept current while cells keep arriving.
 
-Each batch of arrivals is written to a log of cells, then the totals of the versions it
+Each batch of arrivals is written to a log of cells as it is, then the totals of the versions it
 touches are worked out anew from the log and written beside the earlier ones. The largest
 number of a cell counts, so it does not matter in which order, how often or how late a cell
 arrives, and a batch that is repeated after a stop writes the same files again.
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from planwright.functions.values import is_month
 from planwright.operators.conform import build_cube
 from planwright.operators.hierarchy import leaf_closure
-from planwright.session import cut_lineage
+from planwright.session import cut_lineage, partitions_for
 from planwright.spec import AXES, DEFAULT_SPEC
 from planwright.streaming.ingest import cell_stream
 
@@ -44,15 +44,16 @@ def start_node_totals(
             build_cube(arrived)
             .where(is_month("period") & F.col("value_num").isNotNull())
             .join(F.broadcast(additive), "measure", "left_semi")
-            .groupBy(*AXES)
-            .agg(F.max("value_num").alias("value"))
+            .select(*AXES, F.col("value_num").alias("value"))
         )
         cells.write.mode("overwrite").parquet(f"{place}/cells/batch={batch}")
         log = spark.read.schema(CELLS).parquet(f"{place}/cells").where(F.col("batch") <= batch)
         touched = log.where(F.col("batch") == batch).select(F.col("version").alias("_version")).distinct()  # a short list
         current = log.join(F.broadcast(touched), F.col("version").eqNullSafe(F.col("_version")), "left_semi")
+        # one shuffle by version, month and measure serves all three steps
         leaf_totals = (
-            current.groupBy(*AXES).agg(F.max("value").alias("value"))
+            current.drop("batch").repartition(partitions_for(log), "version", "period", "measure")
+            .groupBy(*AXES).agg(F.max("value").alias("value"))
             .groupBy("org", "version", "period", "measure")
             .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("cells"))
         )

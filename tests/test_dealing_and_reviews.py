@@ -10,6 +10,7 @@ from planwright.operators.wide import wide_pivot
 from planwright.session import run_dir
 from planwright.streaming import read_node_totals, start_node_totals
 from tests import builders as B
+from tests.compare import cell_shuffles
 
 # Total > A > (U, V) and Total > W; U also hangs under Other, and one edge is repeated
 ORG = [("", "Total", "1.0"), ("Total", "A", "1.0"), ("A", "U", "1.0"), ("A", "U", "1.0"), ("A", "V", "1.0"), ("Total", "W", "-1.0"),
@@ -175,3 +176,5 @@ def test_node_totals_follow_every_arrival_and_resume(spark):
         found = read_node_totals(spark, f"{place}/state").collect()
         assert {r.node: (r.total, r.cells) for r in found if r.version == "V1"} == want
     assert {r.node: r.total for r in found if r.version is None} == {"U": 3, "A": 3, "Total": 3, "Other": 3}
+    # arrivals are logged as they are; repeated cells meet when totals are worked out
+    assert spark.read.parquet(f"{place}/state/cells").where("batch = 1").count() == 4
