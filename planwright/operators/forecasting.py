@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from planwright.functions.values import add_months_key, is_month, month_of, year_of
 from planwright.operators.planning import member_attributes, version_ancestors
+from planwright.session import partitions_for
 from planwright.spec import AXES, CELL, DEFAULT_SPEC, CubeSpec
 
 # line: budget measure, outcome measure
@@ -289,11 +290,14 @@ def member_total_drift(
     """Stored company and all-bookings totals beside the sum of the leaf cells below them.
 
     `measures` lists the additive measures, `org_links` has (node, leaf) and `bookings` the leaf
-    members below the all-bookings project. Each cell is read once and sent to the totals it
-    belongs to, where one aggregation meets the stored value.
+    members below the all-bookings project. Each cell is handed to the totals it belongs to,
+    where one aggregation meets the stored value. A total and its leaves agree in version,
+    resource, month and measure, so one shuffle by these brings them together.
     """
     additive = cube.join(F.broadcast(measures.select("measure").distinct()), "measure", "left_semi")
-    cells = additive.groupBy(*AXES).agg(F.max("value_num").alias("value"))
+    shared = ["version", "resource", "period", "measure"]
+    cells = additive.select(*AXES, "value_num").repartition(partitions_for(cube), *shared)
+    cells = cells.groupBy(*AXES).agg(F.max("value_num").alias("value"))
     # cells only go to organisations that have stored totals at all
     holders = additive.join(F.broadcast(org_links.select(F.col("node").alias("org")).distinct()), "org", "left_semi").select("org").distinct()
     links = org_links.join(F.broadcast(holders), F.col("node") == F.col("org"), "left_semi")
@@ -303,7 +307,8 @@ def member_total_drift(
     marked = (
         cells.join(F.broadcast(above), F.col("org") == F.col("_leaf"), "left")
         .join(F.broadcast(parents), F.col("org") == F.col("_total"), "left")
-        .join(leaf_projects, F.col("project") == F.col("_booking"), "left")
+        # a list of member names is small beside the cells, which then need no further shuffle
+        .join(F.broadcast(leaf_projects), F.col("project") == F.col("_booking"), "left")
     )
 
     def part(axis: str, project: Column, org: Column, stored: bool) -> Column:

@@ -12,6 +12,7 @@ from planwright.session import run_dir
 from planwright.sources import read_materialized
 from planwright.spec import RAW_CELL_COLUMNS
 from tests import builders as B
+from tests.compare import cell_shuffles
 
 CHAIN = [("V05", "2025-05", "", "Production"), ("V06", "2025-06", "V05", "Production"), ("V07", "2025-07", "V06", "Production")]
 
@@ -79,3 +80,14 @@ def test_repaired_cells_join_the_clean_ones_once(spark, data_root):
     clashes = read_materialized(spark, out_dir, "repairs").where("clash").count()
     left = repaired.where(~F.col("clash")).count()
     assert after["quarantine"].count() == before["quarantine"].count() - left and clashes <= after["quarantine"].count()
+
+
+def test_totals_of_members_meet_their_leaves_in_one_shuffle(spark):
+    rows = [("2025-01", "V", "P", org, "R", "T&M Revenue", value) for org, value in (("A", "9"), ("U", "4"), ("W", "3"))]
+    org = B.edges(spark, [("", "A", "1.0"), ("A", "U", "1.0"), ("A", "W", "1.0")])
+    links = spark.createDataFrame([("A", "U"), ("A", "W")], "node string, leaf string")
+    measures, bookings = spark.createDataFrame([("T&M Revenue",)], "measure string"), spark.createDataFrame([("Q",)], "member string")
+    drift = forecasting.member_total_drift(build_cube(B.cells(spark, rows)), measures, links, org, bookings)
+    assert sum("REPARTITION_BY_NUM" in dealt for dealt in cell_shuffles(drift)) == 1
+    assert not any("axis#" in dealt for dealt in cell_shuffles(drift))
+    assert [(r.axis, r.org, r.stored, r.leaves, r.leaf_sum, r.drift) for r in drift.collect()] == [("org", "A", 9.0, 2, 7.0, 2.0)]
