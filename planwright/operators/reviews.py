@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from planwright.functions.values import is_month, month_of, year_of
 from planwright.operators.forecasting import booked_on_units, forecast_versions
+from planwright.session import partitions_for
 from planwright.spec import AXES, DEFAULT_SPEC, CubeSpec
 
 BRIDGE = ("days_effect", "rate_effect", "new_work", "lost_work", "other")
@@ -93,14 +94,16 @@ def unusual_values(cube: DataFrame, org_dim: DataFrame, spec: CubeSpec = DEFAULT
     """Monthly values more than `width` times the middle half's spread away from the middle half of their team's values.
 
     A team is a version, organisation and measure. Its quartiles are exact: equal values are
-    counted first, and only distinct values pass through the window.
+    counted first, and only distinct values pass through the window. One shuffle by team
+    serves all steps.
     """
     complete = F.lit(True)
     for axis in AXES:
         complete &= F.col(axis).isNotNull()
     cells = booked_on_units(cube.where(is_month("period") & complete & F.col("value_num").isNotNull()), org_dim, spec)
-    cells = cells.where(F.col("resource") != spec.overflow).groupBy(*AXES).agg(F.max("value_num").alias("value"))
     team = ["version", "org", "measure"]
+    cells = cells.where(F.col("resource") != spec.overflow).select(*AXES, "value_num").repartition(partitions_for(cube), *team)
+    cells = cells.groupBy(*AXES).agg(F.max("value_num").alias("value"))
     counts = cells.groupBy(*team, "value").agg(F.count(F.lit(1)).alias("n"))
     upto = F.sum("n").over(Window.partitionBy(*team).orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
     total = counts.groupBy(*team).agg(F.sum("n").alias("total"))

@@ -178,3 +178,9 @@ def test_node_totals_follow_every_arrival_and_resume(spark):
     assert {r.node: r.total for r in found if r.version is None} == {"U": 3, "A": 3, "Total": 3, "Other": 3}
     # arrivals are logged as they are; repeated cells meet when totals are worked out
     assert spark.read.parquet(f"{place}/state/cells").where("batch = 1").count() == 4
+
+
+def test_values_of_a_team_meet_in_one_shuffle(spark):
+    found = reviews.unusual_values(cube_of(spark, [cell("2025-01", 1)]), B.edges(spark, ORG))
+    assert {dealt.split("#")[0] for dealt in cell_shuffles(found)} == {"hashpartitioning(version"}
+    assert all("REPARTITION_BY_NUM" in dealt for dealt in cell_shuffles(found))
