@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planwright.functions.values import year_of
 from planwright.operators.conform import distinct_parents
 from planwright.operators.hierarchy import leaf_closure
+from planwright.session import cut_lineage, partitions_for
 
 SLICE = ("version", "period", "measure")
 
@@ -39,26 +40,34 @@ def consolidate_axes(pivot: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 def leaf_total_mix(cube: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Stored totals that share version, period and measure with leaf cells below them, per axis.
 
-    Rows are summed per member first, and leaf sums only travel to slices that hold a total.
+    One shuffle brings the cells of a version, period and measure together. There they are summed
+    per member of each axis, and each leaf's sum is handed to the stored totals above it.
     """
-    return reduce(DataFrame.unionByName, [_axis_mix(cube, axis, dims[axis]) for axis in ("org", "project", "resource")])
-
-
-def _axis_mix(cube: DataFrame, axis: str, dim: DataFrame) -> DataFrame:
-    sums = cube.groupBy(*SLICE, F.col(axis).alias("member")).agg(F.count(F.lit(1)).alias("rows"), F.sum("value_num").alias("value"))
-    totals = sums.join(distinct_parents(dim), "member", "left_semi").select(
-        *[F.col(c).alias(f"total_{c}") for c in SLICE], "member", F.col("rows").alias("total_rows"), F.col("value").alias("total_value")
+    axes = ("org", "project", "resource")
+    parents = reduce(DataFrame.unionByName, [distinct_parents(dims[axis]).withColumn("axis", F.lit(axis)) for axis in axes])
+    used = reduce(DataFrame.unionByName, [cube.select(F.lit(axis).alias("axis"), F.col(axis).alias("member")).distinct() for axis in axes])
+    stored = cut_lineage(used.join(parents, ["axis", "member"], "left_semi"))
+    links = reduce(DataFrame.unionByName, [leaf_closure(dims[axis]).select(F.lit(axis).alias("axis"), "node", "leaf") for axis in axes])
+    below = links.join(F.broadcast(stored.withColumnRenamed("member", "node")), ["axis", "node"], "left_semi")
+    # whose sums a member adds to: a total to its own, a leaf to those of the totals above it
+    adds = stored.select("axis", "member", F.col("member").alias("node"), F.lit(True).alias("is_total")).unionByName(
+        below.select("axis", F.col("leaf").alias("member"), "node", F.lit(False).alias("is_total"))
     )
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"total_{c}")) for c in SLICE])
-    slices = totals.select(*[f"total_{c}" for c in SLICE]).distinct()
-    stored = totals.select(F.col("member").alias("node")).distinct()
-    below = leaf_closure(dim).join(stored, "node", "left_semi").select("node", "leaf")
-    leaves = (
-        sums.join(slices, same, "left_semi")
-        .join(below, F.col("member") == F.col("leaf"))
-        .groupBy(*SLICE, "node")
-        .agg(F.sum("rows").alias("leaf_rows"), F.sum("value").alias("leaf_value"))
+    targets = adds.groupBy("axis", "member").agg(F.collect_list(F.struct("node", "is_total")).alias("targets"))
+
+    members = F.explode(F.array(*[F.struct(F.lit(axis).alias("axis"), F.col(axis).alias("member")) for axis in axes]))
+    cells = cube.select(*SLICE, *axes, "value_num").repartition(partitions_for(cube), *SLICE)
+    sums = cells.select(*SLICE, members.alias("at"), "value_num").groupBy(*SLICE, "at.axis", "at.member").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("value_num").alias("value")
     )
-    return totals.join(leaves, same & (F.col("member") == F.col("node"))).select(
-        F.lit(axis).alias("axis"), *SLICE, "member", "total_rows", "total_value", "leaf_rows", "leaf_value"
+    # lists of members are small beside the cells, which then need no further shuffle
+    sent = sums.join(F.broadcast(targets), ["axis", "member"]).select(*SLICE, "axis", "rows", "value", F.explode("targets").alias("to"))
+
+    def total(column: str, stored: bool) -> Column:
+        return F.sum(F.when(F.col("to.is_total") == stored, F.col(column)))
+
+    mix = sent.groupBy("axis", *SLICE, F.col("to.node").alias("member")).agg(
+        total("rows", True).alias("total_rows"), total("value", True).alias("total_value"),
+        total("rows", False).alias("leaf_rows"), total("value", False).alias("leaf_value"),
     )
+    return mix.where(F.col("total_rows").isNotNull() & F.col("leaf_rows").isNotNull())

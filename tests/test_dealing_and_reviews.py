@@ -184,3 +184,10 @@ def test_values_of_a_team_meet_in_one_shuffle(spark):
     found = reviews.unusual_values(cube_of(spark, [cell("2025-01", 1)]), B.edges(spark, ORG))
     assert {dealt.split("#")[0] for dealt in cell_shuffles(found)} == {"hashpartitioning(version"}
     assert all("REPARTITION_BY_NUM" in dealt for dealt in cell_shuffles(found))
+
+
+def test_totals_meet_their_leaf_cells_in_one_shuffle(spark):
+    flat = B.edges(spark, [("All", "P", "1.0"), ("All", "R", "1.0")])
+    found = totals.leaf_total_mix(cube_of(spark, [cell("2025-01", 1), cell("2025-01", 5, org="A")]), {"org": B.edges(spark, ORG), "project": flat, "resource": flat})
+    assert len(cell_shuffles(found)) == 1
+    assert [tuple(r) for r in found.collect()] == [("org", "V1", "2025-01", "T&M Revenue", "A", 1, 5.0, 1, 1.0)]
