@@ -100,6 +100,9 @@ def days_forecast(cube: DataFrame, project_dim: DataFrame, version_dim: DataFram
 
     Fixed-price days are the month's rise of the cumulative days in the current month, the
     remaining (else consumed) days later, and what an earlier version had before.
+
+    All versions of a project, unit and person meet in one shuffle of the cells, which
+    serves every later step.
     """
     labels = {"tm": spec.tm_days, "cumulative": "Fixed Days (Cumulative)", "remaining": "Fixed Days Remaining", "consumed": spec.consumed_days}
     cells = cube.where(is_month("period") & F.col("measure").isin(*labels.values()) & F.col("value_num").isNotNull())
@@ -107,7 +110,9 @@ def days_forecast(cube: DataFrame, project_dim: DataFrame, version_dim: DataFram
         F.col("version").alias("_version"), F.col("current_month").alias("current"), add_months_key("current_month", -1).alias("before")
     )
     months = (
-        cells.groupBy(*CELL, "period")
+        cells.select(*CELL, "period", "measure", "value_num")
+        .repartition(partitions_for(cube), "project", "org", "resource")
+        .groupBy(*CELL, "period")
         .agg(*[F.max(F.when(F.col("measure") == label, F.col("value_num"))).alias(name) for name, label in labels.items()])
         .join(F.broadcast(versions), F.col("version") == F.col("_version"))
     )

@@ -12,7 +12,7 @@ from planwright.session import run_dir
 from planwright.sources import read_materialized
 from planwright.spec import RAW_CELL_COLUMNS
 from tests import builders as B
-from tests.compare import cell_shuffles
+from tests.compare import cell_shuffles, from_files
 
 CHAIN = [("V05", "2025-05", "", "Production"), ("V06", "2025-06", "V05", "Production"), ("V07", "2025-07", "V06", "Production")]
 
@@ -91,3 +91,12 @@ def test_totals_of_members_meet_their_leaves_in_one_shuffle(spark):
     assert sum("REPARTITION_BY_NUM" in dealt for dealt in cell_shuffles(drift)) == 1
     assert not any("axis#" in dealt for dealt in cell_shuffles(drift))
     assert [(r.axis, r.org, r.stored, r.leaves, r.leaf_sum, r.drift) for r in drift.collect()] == [("org", "A", 9.0, 2, 7.0, 2.0)]
+
+
+def test_all_versions_of_a_cell_meet_in_one_shuffle(spark):
+    rows = [("2025-01", "V1", "P", "U", "R", "T&M Days Produced", "3")]
+    versions = B.versions(spark, [("V1", "2025-01", "", "Production")])
+    projects = from_files(B.projects(spark, [("ALL", "P", "T&M", "1", "")]), run_dir(spark, "projects-test"))
+    days = forecasting.days_forecast(build_cube(B.cells(spark, rows)), projects, versions)
+    by_cell = [dealt for dealt in cell_shuffles(days) if "resource#" in dealt]
+    assert by_cell and all("REPARTITION_BY_NUM" in dealt for dealt in by_cell)
