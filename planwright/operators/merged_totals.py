@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from planwright.functions.values import is_month
 from planwright.operators.hierarchy import leaf_closure
-from planwright.session import cut_lineage
+from planwright.session import cut_lineage, partitions_for
 from planwright.sources import is_stored, table_location
 from planwright.spec import AXES, DEFAULT_SPEC
 
@@ -48,7 +48,7 @@ def refresh_totals(cube: DataFrame, org_dim: DataFrame, measure_dim: DataFrame,
 
     cells = cube.where(is_month("period") & F.col("value_num").isNotNull()).join(F.broadcast(additive), "measure", "left_semi")
     earlier = _between(spark, place, "cells", CELLS, since, number - 1) if goes_on else None
-    cell_changes(cells, earlier).write.mode("overwrite").parquet(f"{table_location(place, 'cells')}/refresh={number}")
+    cell_changes(cells, earlier, partitions_for(cube)).write.mode("overwrite").parquet(f"{table_location(place, 'cells')}/refresh={number}")
     changes = _between(spark, place, "cells", CELLS, number, number)
     total_moves(changes, links).write.mode("overwrite").parquet(f"{table_location(place, 'totals')}/refresh={number}")
     done = spark.createDataFrame([(number, since, rollup, changes.count())], REFRESHES)
@@ -56,16 +56,18 @@ def refresh_totals(cube: DataFrame, org_dim: DataFrame, measure_dim: DataFrame,
     return read_totals(spark, place)
 
 
-def cell_changes(cells: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def cell_changes(cells: DataFrame, earlier: DataFrame | None, partitions: int) -> DataFrame:
     """(coordinates, old_value, value) of the cells that differ from the `earlier` changes; a NULL value means removed.
 
-    One aggregation finds both the present number of a cell and the last one stored.
+    One aggregation finds both the present number of a cell and the last one stored. The cells of a
+    version, month and measure lie in one of the `partitions`, so each unit's moves are later
+    added up where they are read.
     """
     none = F.lit(None)
     rows = cells.select(*AXES, F.col("value_num").alias("new"), none.cast("double").alias("stored"), none.cast("int").alias("refresh"))
     if earlier is not None:
         rows = rows.unionByName(earlier.select(*AXES, none.cast("double").alias("new"), F.col("value").alias("stored"), "refresh"))
-    both = rows.groupBy(*AXES).agg(F.max_by("stored", "refresh").alias("old_value"), F.max("new").alias("value"))
+    both = rows.repartition(partitions, *SLICE).groupBy(*AXES).agg(F.max_by("stored", "refresh").alias("old_value"), F.max("new").alias("value"))
     return both.where(~F.col("old_value").eqNullSafe(F.col("value")))
 
 

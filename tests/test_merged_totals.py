@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from planwright.operators.conform import build_cube
-from planwright.operators.merged_totals import last_refresh, read_totals, refresh_totals
+from planwright.operators.merged_totals import cell_changes, last_refresh, read_totals, refresh_totals
 from planwright.session import run_dir
 from tests import builders as B
+from tests.compare import cell_shuffles
 
 ORG = [("", "Total", "1.0"), ("Total", "A", "1.0"), ("A", "U", "1.0"), ("A", "U", "1.0"), ("A", "V", "1.0"), ("Total", "W", "1.0")]
 MEASURES = [("Revenue", "T&M Revenue", "1.0"), ("Rates", "Day Rate Annual", "1.0")]
@@ -107,3 +108,9 @@ def test_numbers_taken_off_again_leave_no_remainder(refresh):
 def test_nothing_stored_is_an_error(spark):
     with pytest.raises(ValueError):
         read_totals(spark, run_dir(spark, "no-totals"))
+
+
+def test_changed_cells_of_a_month_and_measure_lie_together(spark):
+    changes = cell_changes(build_cube(B.cells(spark, FIRST)), None, 8)
+    [dealt] = cell_shuffles(changes)
+    assert dealt.startswith("hashpartitioning(version#") and "org#" not in dealt
