@@ -112,3 +112,7 @@ def test_versions_lie_together_when_the_table_is_stored(spark):
     found = build_wide_cube(*_tables(spark), in_order=True)
     [dealt] = cell_shuffles(found)
     assert dealt.startswith("rangepartitioning(version#") and found.count() == 1
+
+
+def test_monthly_table_shuffles_its_cells_once(spark):
+    assert len(cell_shuffles(build_wide_cube(*_tables(spark)))) == 1
