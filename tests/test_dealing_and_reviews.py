@@ -191,3 +191,8 @@ def test_totals_meet_their_leaf_cells_in_one_shuffle(spark):
     found = totals.leaf_total_mix(cube_of(spark, [cell("2025-01", 1), cell("2025-01", 5, org="A")]), {"org": B.edges(spark, ORG), "project": flat, "resource": flat})
     assert len(cell_shuffles(found)) == 1
     assert [tuple(r) for r in found.collect()] == [("org", "V1", "2025-01", "T&M Revenue", "A", 1, 5.0, 1, 1.0)]
+
+
+def test_months_of_a_person_meet_in_one_shuffle(spark):
+    pivot = wide_pivot(cube_of(spark, [cell("2025-01", 5, measure="Days Booked")]), together=("version", "resource"))
+    assert len(cell_shuffles(reviews.assignment_periods(pivot, B.edges(spark, ORG)))) == 1
