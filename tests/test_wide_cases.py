@@ -116,3 +116,13 @@ def test_versions_lie_together_when_the_table_is_stored(spark):
 
 def test_monthly_table_shuffles_its_cells_once(spark):
     assert len(cell_shuffles(build_wide_cube(*_tables(spark)))) == 1
+
+
+def test_more_input_is_dealt_to_more_partitions(spark):
+    cube, *dims = _tables(spark)
+    few, many = partitions_for(cube.coalesce(2)), partitions_for(cube.repartition(20))
+    assert few < many == 160
+    dealt = cell_shuffles(wide_theoretical(enrich(wide_pivot(cube.coalesce(2)), *dims)))[0]
+    assert f", {few})" in dealt
+    dealt = cell_shuffles(wide_theoretical(enrich(wide_pivot(cube.repartition(20)), *dims)))[0]
+    assert ", 160)" in dealt
