@@ -118,6 +118,11 @@ def test_monthly_table_shuffles_its_cells_once(spark):
     assert len(cell_shuffles(build_wide_cube(*_tables(spark)))) == 1
 
 
+def test_year_to_date_shuffles_its_cells_once(spark):
+    cube, *dims = _tables(spark)
+    assert len(cell_shuffles(wide_ytd(enrich(wide_pivot(cube), *dims)))) == 1
+
+
 def test_more_input_is_dealt_to_more_partitions(spark):
     cube, *dims = _tables(spark)
     few, many = partitions_for(cube.coalesce(2)), partitions_for(cube.repartition(20))
