@@ -1,9 +1,8 @@
 """The monthly wide table: pivot, enrich with attributes, derive, accumulate year to date.
 
 Plan shape: one shuffle brings the months and measures of a cell together while they are
-still narrow rows. The pivot, broadcast joins to the bounded period and version lookups, a
-planner-chosen join to the project lookup, and one window over the cell and year shared by
-all eight running sums follow in the same partitions.
+still narrow rows. The pivot, broadcast joins to the project, version and period lookups, and
+one window over the cell and year shared by all eight running sums follow in the same partitions.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from planwright.functions import derived as D
 from planwright.functions.values import is_month, month_of, year_of
-from planwright.session import partitions_for
+from planwright.session import broadcast_lookup, partitions_for
 from planwright.spec import CELL, DEFAULT_SPEC, WIDE_KEYS, CubeSpec
 
 PROJECT_ATTRS = {
@@ -99,10 +98,10 @@ def working_days_lookup(period_dim: DataFrame) -> DataFrame:
 def join_project_attrs(rows: DataFrame, project_dim: DataFrame) -> DataFrame:
     """Left join of the project attributes; a project with conflicting edges repeats the row.
 
-    The lookup grows with the data, so the planner's size threshold decides whether
-    it is broadcast.
+    The lookup is broadcast, also above the planner's size threshold. A shuffle by project
+    would move every wide row, and bring all rows of a booking that many cells share into one task.
     """
-    projects = project_lookup(project_dim)
+    projects = broadcast_lookup(project_lookup(project_dim))
     return rows.join(projects, rows["project"] == projects["_project"], "left").drop("_project")
 
 

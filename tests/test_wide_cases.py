@@ -131,3 +131,24 @@ def test_more_input_is_dealt_to_more_partitions(spark):
     assert f", {few})" in dealt
     dealt = cell_shuffles(wide_theoretical(enrich(wide_pivot(cube.repartition(20)), *dims)))[0]
     assert ", 160)" in dealt
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """As if every lookup were above the size that Spark broadcasts unasked."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_stored_table_leaves_its_rows_in_place_however_many_projects(spark, no_small_tables):
+    found = build_wide_cube(*_tables(spark), in_order=True)
+    [dealt] = cell_shuffles(found)
+    assert dealt.startswith("rangepartitioning(version#") and found.first()["billing_mode"] == "T&M"
+
+
+def test_partitions_grow_beyond_two_hundred_with_large_input(spark):
+    cube, *_ = _tables(spark)
+    assert [partitions_for(cube.repartition(n)) for n in (20, 30, 50, 60, 200)] == [160, 200, 200, 480, 1600]
