@@ -4,7 +4,7 @@ import pytest
 
 from planwright.operators.conform import build_cube
 from planwright.operators.wide import build_wide_cube, enrich, wide_pivot, wide_theoretical, wide_ytd
-from planwright.session import partitions_for, run_dir
+from planwright.session import broadcast_lookup, partitions_for, run_dir
 from tests import builders as B
 from tests.compare import cell_shuffles, from_files
 
@@ -152,3 +152,10 @@ def test_stored_table_leaves_its_rows_in_place_however_many_projects(spark, no_s
 def test_partitions_grow_beyond_two_hundred_with_large_input(spark):
     cube, *_ = _tables(spark)
     assert [partitions_for(cube.repartition(n)) for n in (20, 30, 50, 60, 200)] == [160, 200, 200, 480, 1600]
+
+
+def test_only_a_lookup_of_bounded_length_is_broadcast(spark, no_small_tables):
+    rows, lookup = spark.range(9), spark.range(3)
+    for most, way in ((3, "BroadcastHashJoin"), (2, "SortMergeJoin")):
+        joined = rows.join(broadcast_lookup(lookup, most), "id", "left")
+        assert way in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 9
