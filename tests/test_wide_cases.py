@@ -159,3 +159,7 @@ def test_only_a_lookup_of_bounded_length_is_broadcast(spark, no_small_tables):
     for most, way in ((3, "BroadcastHashJoin"), (2, "SortMergeJoin")):
         joined = rows.join(broadcast_lookup(lookup, most), "id", "left")
         assert way in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 9
+
+
+def test_monthly_table_stays_in_place_however_many_projects(spark, no_small_tables):
+    assert len(cell_shuffles(build_wide_cube(*_tables(spark)))) == 1
