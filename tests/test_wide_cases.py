@@ -163,3 +163,8 @@ def test_only_a_lookup_of_bounded_length_is_broadcast(spark, no_small_tables):
 
 def test_monthly_table_stays_in_place_however_many_projects(spark, no_small_tables):
     assert len(cell_shuffles(build_wide_cube(*_tables(spark)))) == 1
+
+
+def test_theoretical_values_stay_in_place_however_many_projects(spark, no_small_tables):
+    cube, *dims = _tables(spark)
+    assert len(cell_shuffles(wide_theoretical(enrich(wide_pivot(cube), *dims)))) == 1
