@@ -168,3 +168,8 @@ def test_monthly_table_stays_in_place_however_many_projects(spark, no_small_tabl
 def test_theoretical_values_stay_in_place_however_many_projects(spark, no_small_tables):
     cube, *dims = _tables(spark)
     assert len(cell_shuffles(wide_theoretical(enrich(wide_pivot(cube), *dims)))) == 1
+
+
+def test_running_sums_stay_in_place_however_many_projects(spark, no_small_tables):
+    cube, *dims = _tables(spark)
+    assert len(cell_shuffles(wide_ytd(enrich(wide_pivot(cube), *dims)))) == 1
